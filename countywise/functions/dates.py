@@ -44,6 +44,20 @@ def run_stamp_parts(run_at: Column | str) -> Column:
 
 
 def stamp_from_name(name: Column | str) -> Column:
-    """The timestamp named by a snapshot table's trailing 'yyyyMMdd_HHmm', else NULL."""
+    """The wall-clock time named by a snapshot table's trailing 'yyyyMMdd_HHmm', else NULL.
+
+    Returned without a time zone, so it reads the same under any session zone.
+    """
     suffix = F.regexp_extract(_c(name), r"(\d{8}_\d{4})$", 1)
-    return F.when(suffix != "", F.try_to_timestamp(suffix, F.lit("yyyyMMdd_HHmm")))
+    return parse_wall_clock(F.when(suffix != "", suffix), "yyyyMMdd_HHmm")
+
+
+def parse_wall_clock(text: Column | str, pattern: str) -> Column:
+    """Text parsed as a time-zone-free timestamp with ``pattern``; NULL when it does not fit.
+
+    The strict parser only runs on text the lenient one accepted, so a bad value gives
+    NULL instead of failing the job.
+    """
+    t = _c(text)
+    ok = F.try_to_timestamp(t, F.lit(pattern)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(t, F.lit(pattern)))

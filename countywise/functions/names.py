@@ -55,3 +55,23 @@ def refold_names(df: DataFrame, name_cols: list[str], keys: list[str], sums: lis
     if others:
         raise ValueError(f"columns {others} are neither keys nor additive")
     return folded.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def with_folded_names(df: DataFrame, cols: list[str], prefix: str = "norm_") -> DataFrame:
+    """Add ``<prefix><col>``: each name trimmed, NFC-folded and lower-cased, NULL kept.
+
+    Row-level jobs need the folded name on every row. Rather than running Python over
+    every row, the distinct spellings (a set the size of the place-name vocabulary) are
+    folded once and joined back with a null-safe equi-join; adaptive execution broadcasts
+    that dictionary when it is small and falls back to a sort-merge join when it is not.
+    """
+    spellings = df.select(*cols).distinct()
+    folded = spellings.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in cols],
+        *[fold_unicode(name_key(c)).alias(f"{prefix}{c}") for c in cols],
+    )
+    cond = None
+    for c in cols:
+        term = df[c].eqNullSafe(folded[f"_raw_{c}"])
+        cond = term if cond is None else cond & term
+    return df.join(folded, cond, "left").drop(*[f"_raw_{c}" for c in cols])
