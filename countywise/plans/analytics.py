@@ -146,12 +146,16 @@ def doubling_time_fit(totals: DataFrame, days: int = 14, min_points: int = 7) ->
         F.sum("y").over(w).alias("sy"),
         F.sum(F.col("x") * F.col("y")).over(w).alias("sxy"),
         F.sum(F.col("x") * F.col("x")).over(w).alias("sxx"),
+        (F.max("y").over(w) == F.min("y").over(w)).alias("_flat"),
     )
     n = F.col("n").cast("double")
     den = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den
+    # a window of identical totals has slope exactly 0; the running-sum formula would
+    # leave rounding noise there and turn "no growth" into a huge doubling time
+    fitted = F.when(F.col("_flat"), F.lit(0.0)).when(den != 0, slope)
     out = sums.where(F.col("n") >= min_points).select(
-        *KEYS, "report_date", F.when(den != 0, slope).alias("slope"), F.col("n").cast("int").alias("points")
+        *KEYS, "report_date", fitted.alias("slope"), F.col("n").cast("int").alias("points")
     )
     return out.select(
         *KEYS,
