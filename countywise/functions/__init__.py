@@ -7,10 +7,11 @@ from countywise.functions.dates import (
     stamp_from_name,
     to_int,
 )
-from countywise.functions.names import entity_label, fold_unicode, name_key
+from countywise.functions.names import canonical_name, entity_label, fold_unicode, name_key
 from countywise.functions.rates import difference_or_zero, per_capita
 
 __all__ = [
+    "canonical_name",
     "date_from_parts",
     "difference_or_zero",
     "entity_label",

@@ -21,8 +21,12 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
     NULL when a part is not a number or the date does not exist (April 31), so invalid
     rows can be dropped before any window sees them.
     """
-    text = F.format_string("%04d-%02d-%02d", to_int(year), to_int(month), to_int(day))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    y, m, d = to_int(year), to_int(month), to_int(day)
+    # integer checks only; make_date runs on rows that passed them, so it cannot fail
+    month_ok = y.between(1, 9999) & m.between(1, 12)
+    first = F.make_date(y, m, F.lit(1))
+    ok = month_ok & d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.make_date(y, m, d))
 
 
 def format_day(date: Column | str) -> Column:

@@ -2,76 +2,44 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 
-def name_key(col: Column | str) -> Column:
-    """Case- and outer-space-insensitive form of a name, computed in the JVM."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+# ICU ships with Spark (it backs string collations); its NFC composer is a static method,
+# so Spark SQL's built-in reflect can call it without any Python in the plan.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def _nfc(value: str) -> str:
-    return value if value.isascii() else unicodedata.normalize("NFC", value)
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-@F.pandas_udf(StringType())
-def _nfc_names(names: pd.Series) -> pd.Series:
-    return names.map(_nfc, na_action="ignore")
+def name_key(col: Column | str) -> Column:
+    """Case- and outer-space-insensitive form of a name."""
+    return F.lower(F.trim(_c(col)))
 
 
 def fold_unicode(col: Column | str) -> Column:
     """NFC-normalise a name so that composed and decomposed spellings agree.
 
-    Spark has no built-in Unicode normaliser, so this is an Arrow-batched pandas UDF.
-    Callers apply it only to already-aggregated rows (one per spelling and day), never
-    to raw report rows, and then re-aggregate; ASCII names pass through untouched.
+    ASCII text (byte length equal to character length) is already in NFC and passes
+    through; only other text reaches the ICU composer. Runs in the JVM.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return _nfc_names(c)
-
+    c = _c(col)
+    nfc = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNull() | (F.octet_length(c) == F.length(c)), c).otherwise(nfc)
 
-def entity_label(entity: Column | str, parent: Column | str) -> Column:
-    """Display label ``'<entity> - <parent>'``; NULL when either part is NULL."""
-    e = F.col(entity) if isinstance(entity, str) else entity
-    p = F.col(parent) if isinstance(parent, str) else parent
-    return F.concat(e, F.lit(" - "), p)
 
+def canonical_name(col: Column | str) -> Column:
+    """Trimmed, NFC-normalised, lower-cased name: the key of a jurisdiction."""
+    return fold_unicode(name_key(col))
 
-def refold_names(df: DataFrame, name_cols: list[str], keys: list[str], sums: list[str]) -> DataFrame:
-    """Merge rows whose names differ only in Unicode composition.
 
-    ``df`` must already be aggregated on ``keys`` with JVM-side name keys. The names are
-    NFC-folded and the additive columns ``sums`` re-summed per key, which is exact
-    because sums and counts compose and an all-NULL sum stays NULL.
-    """
-    folded = df.withColumns({c: fold_unicode(c) for c in name_cols})
-    others = [c for c in df.columns if c not in keys and c not in sums]
-    if others:
-        raise ValueError(f"columns {others} are neither keys nor additive")
-    return folded.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+def entity_label(entity: Column | str, parent: Column | str) -> Column:
+    """Display label ``'<entity> - <parent>'``; NULL when either part is NULL."""
+    return F.concat(_c(entity), F.lit(" - "), _c(parent))
 
 
 def with_folded_names(df: DataFrame, cols: list[str], prefix: str = "norm_") -> DataFrame:
-    """Add ``<prefix><col>``: each name trimmed, NFC-folded and lower-cased, NULL kept.
-
-    Row-level jobs need the folded name on every row. Rather than running Python over
-    every row, the distinct spellings (a set the size of the place-name vocabulary) are
-    folded once and joined back with a null-safe equi-join; adaptive execution broadcasts
-    that dictionary when it is small and falls back to a sort-merge join when it is not.
-    """
-    spellings = df.select(*cols).distinct()
-    folded = spellings.select(
-        *[F.col(c).alias(f"_raw_{c}") for c in cols],
-        *[fold_unicode(name_key(c)).alias(f"{prefix}{c}") for c in cols],
-    )
-    cond = None
-    for c in cols:
-        term = df[c].eqNullSafe(folded[f"_raw_{c}"])
-        cond = term if cond is None else cond & term
-    return df.join(folded, cond, "left").drop(*[f"_raw_{c}" for c in cols])
+    """Add ``<prefix><col>``: each name trimmed, NFC-normalised and lower-cased, NULL kept."""
+    return df.withColumns({f"{prefix}{c}": canonical_name(c) for c in cols})

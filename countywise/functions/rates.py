@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,18 +17,17 @@ def _c(col: Column | str) -> Column:
 def per_capita(value: Column | str, population: Column | str, scale: int = 1_000_000) -> Column:
     """``value * scale / population`` rounded half away from zero to a whole number.
 
-    Computed with exact integer arithmetic, so ties such as 50.5 round to 51 and -2.5 to
-    -3. NULL when either input is NULL, the population is not positive, or the rate
-    reaches 10^10 in magnitude (it would not fit decimal(10,0)).
+    Decimal arithmetic: with bigint inputs the quotient keeps at least 11 decimal places
+    before ``round`` (half up, i.e. away from zero), and a true quotient that is not a
+    half lies at least 1/(2*population) from one, so ties such as 50.5 round to 51 and
+    -2.5 to -3 exactly for any population below 10^11. NULL when either input is NULL,
+    the population is not positive, or the rate reaches 10^10 in magnitude (it would not
+    fit decimal(10,0)).
     """
-    v = _c(value).cast("decimal(38,0)")
-    p = _c(population).cast("decimal(38,0)")
-    num = F.abs(v) * F.lit(2 * scale) + p
-    den = p * F.lit(2)
-    # (num - num % den) is a multiple of den, so this quotient is exact: floor division
-    magnitude = ((num - num % den) / den).cast("decimal(38,0)")
-    rate = F.when(v < 0, -magnitude).otherwise(magnitude)
-    return F.when((p > 0) & (magnitude < F.lit(RATE_LIMIT)), rate.cast("decimal(10,0)"))
+    v = _c(value).cast("decimal(19,0)")
+    p = _c(population).cast("decimal(19,0)")
+    rate = F.round(v * F.lit(Decimal(scale)) / p, 0)
+    return F.when((p > 0) & (F.abs(rate) < F.lit(Decimal(RATE_LIMIT))), rate.cast("decimal(10,0)"))
 
 
 def difference_or_zero(current: Column | str, previous: Column | str) -> Column:

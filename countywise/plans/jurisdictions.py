@@ -6,8 +6,7 @@ outer spaces and Unicode composition do not split one place into several.
 Plan shape of the daily totals: one pruned scan; a partial aggregate on the whole row
 (copies collapse inside each map task, so a jurisdiction holding a large share of the
 rows is spread by the row hash); a final de-duplicating aggregate; a partial and final
-aggregate per jurisdiction-day on JVM name keys; and a last small re-aggregation of the
-per-day rows after Unicode folding. Only that last, per-day-sized step touches Python.
+aggregate per jurisdiction-day on the folded name keys. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.functions.dates import date_from_parts
-from countywise.functions.names import entity_label, name_key, refold_names
+from countywise.functions.names import canonical_name, entity_label
 from countywise.functions.rates import difference_or_zero, per_capita
 from countywise.operators.aggregates import distinct_rows
 from countywise.operators.filters import us_jurisdiction_rows
@@ -44,12 +43,11 @@ def jurisdiction_day_totals(rows: DataFrame, measures: list[str] = MEASURES) ->
 
     ``rows`` must already be distinct and validly dated.
     """
-    pre = rows.groupBy(
-        name_key("admin2").alias("admin2"),
-        name_key("province_state").alias("province_state"),
+    return rows.groupBy(
+        canonical_name("admin2").alias("admin2"),
+        canonical_name("province_state").alias("province_state"),
         date_from_parts("year", "month", "day").alias("report_date"),
     ).agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("rows"))
-    return refold_names(pre, KEYS, DAY_KEYS, [*measures, "rows"])
 
 
 def all_county_daily_totals(reports: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywise.functions.names import fold_unicode, name_key
+from countywise.functions.names import canonical_name
 from countywise.operators.aggregates import grand_total
 from countywise.operators.filters import filter_scoped_names
 from countywise.operators.joins import crosswalk_names, override_values, require_mapped
@@ -65,8 +65,8 @@ def jurisdiction_populations(population: DataFrame, crosswalk: DataFrame) -> Dat
     """
     merged = merge_member_populations(population, crosswalk)
     keyed = merged.select(
-        fold_unicode(name_key("admin2")).alias("admin2"),
-        fold_unicode(name_key("province_state")).alias("province_state"),
+        canonical_name("admin2").alias("admin2"),
+        canonical_name("province_state").alias("province_state"),
         "population",
     )
     return keyed.groupBy("admin2", "province_state").agg(F.sum("population").alias("population"))
@@ -141,7 +141,7 @@ def override_entity_population(base: DataFrame, overrides: DataFrame) -> DataFra
 def state_populations(population: DataFrame) -> DataFrame:
     """State-level (sumlev '040') populations keyed by folded state name."""
     lines = population.where(F.col("sumlev") == "040").dropDuplicates()
-    return lines.groupBy(fold_unicode(name_key("stname")).alias("province_state")).agg(
+    return lines.groupBy(canonical_name("stname").alias("province_state")).agg(
         F.sum("popestimate2019").alias("population")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.functions.dates import date_from_parts, format_day
-from countywise.functions.names import fold_unicode, name_key, refold_names, with_folded_names
+from countywise.functions.names import canonical_name, fold_unicode, with_folded_names
 from countywise.operators.aggregates import distinct_rows
 from countywise.operators.filters import scan_period
 from countywise.operators.joins import restrict_to_entities
@@ -65,8 +65,8 @@ def normalize_report_names(reports: DataFrame) -> DataFrame:
     )
     keyed = spellings.withColumns(
         {
-            "_g_admin2": fold_unicode(name_key("admin2")),
-            "_g_state": fold_unicode(name_key("province_state")),
+            "_g_admin2": canonical_name("admin2"),
+            "_g_state": canonical_name("province_state"),
             "_nfc": fold_unicode(F.trim(F.col("admin2"))),
         }
     )
@@ -154,8 +154,8 @@ def population_coverage(totals: DataFrame, population: DataFrame, crosswalk: Dat
     """Jurisdictions with reports but no population, and populations with no reports."""
     reported = totals.groupBy(*KEYS).agg(F.countDistinct("report_date").alias("report_days"))
     merged = merge_member_populations(population, crosswalk).select(
-        fold_unicode(name_key("admin2")).alias("admin2"),
-        fold_unicode(name_key("province_state")).alias("province_state"),
+        canonical_name("admin2").alias("admin2"),
+        canonical_name("province_state").alias("province_state"),
         "population",
     )
     pops = merged.groupBy(*KEYS).agg(F.sum("population").alias("population"), F.lit(True).alias("_has_pop"))
@@ -177,7 +177,7 @@ def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """
     expected = (
         crosswalk.where(F.col("admin2").isNotNull())
-        .select(fold_unicode(name_key("stname")).alias("province_state"), fold_unicode(name_key("admin2")).alias("admin2"))
+        .select(canonical_name("stname").alias("province_state"), canonical_name("admin2").alias("admin2"))
         .distinct()
     )
     per_state = expected.groupBy("province_state").agg(F.count(F.lit(1)).alias("expected"))
@@ -210,9 +210,9 @@ def sub_area_day_groups(reports: DataFrame) -> DataFrame:
     day across many keys before the jurisdiction-level step.
     """
     rows = distinct_rows(dated_rows(us_jurisdiction_rows(reports)))
-    pre = rows.groupBy(
-        name_key("admin2").alias("admin2"),
-        name_key("province_state").alias("province_state"),
+    return rows.groupBy(
+        canonical_name("admin2").alias("admin2"),
+        canonical_name("province_state").alias("province_state"),
         "sub_area",
         date_from_parts("year", "month", "day").alias("report_date"),
     ).agg(
@@ -221,9 +221,6 @@ def sub_area_day_groups(reports: DataFrame) -> DataFrame:
         F.sum("recovered").alias("recovered"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return refold_names(
-        pre, KEYS, [*KEYS, "sub_area", "report_date"], ["confirmed", "deaths", "recovered", "rows"]
-    )
 
 
 def sub_area_daily_changes(reports: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countywise.functions.names import name_key, with_folded_names
+from countywise.functions.names import canonical_name
 from countywise.plans.revisions import upsert_revisions
 from countywise.streaming.changelog import read_latest, run_available
 
@@ -33,18 +33,13 @@ def winner_updates(stream: DataFrame) -> DataFrame:
         (F.col("country_region") == "US") & F.col("admin2").isNotNull() & F.col("province_state").isNotNull()
     )
     return applicable.groupBy(
-        name_key("admin2").alias("admin2"), name_key("province_state").alias("province_state"), "report_date"
+        canonical_name("admin2").alias("admin2"), canonical_name("province_state").alias("province_state"), "report_date"
     ).agg(F.max(F.struct("revised_at", "revision_id", *MEASURES)).alias("_w"), F.count(F.lit(1)).alias("revisions"))
 
 
 def read_winners(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current winners, with spellings that differ only in Unicode composition merged."""
-    latest = read_latest(spark, table_dir, DAY_KEYS)
-    folded = with_folded_names(latest, ["admin2", "province_state"]).select(
-        F.col("norm_admin2").alias("admin2"), F.col("norm_province_state").alias("province_state"),
-        "report_date", "_w", "revisions",
-    )
-    return folded.groupBy(*DAY_KEYS).agg(F.max("_w").alias("_w"), F.sum("revisions").alias("revisions"))
+    """Current winning revision per jurisdiction and day."""
+    return read_latest(spark, table_dir, DAY_KEYS)
 
 
 def stream_revision_upsert(
