@@ -43,11 +43,22 @@ def jurisdiction_day_totals(rows: DataFrame, measures: list[str] = MEASURES) ->
 
     ``rows`` must already be distinct and validly dated.
     """
-    return rows.groupBy(
+    keyed = with_jurisdiction_keys(rows, measures)
+    return keyed.groupBy(*DAY_KEYS).agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("rows"))
+
+
+def with_jurisdiction_keys(rows: DataFrame, carry: list[str]) -> DataFrame:
+    """Folded jurisdiction names and report date, computed in a projection.
+
+    Keeping the folding in a projection (rather than in the grouping expressions) keeps
+    its ASCII fast path lazy, so the Unicode composer only sees non-ASCII names.
+    """
+    return rows.select(
         canonical_name("admin2").alias("admin2"),
         canonical_name("province_state").alias("province_state"),
         date_from_parts("year", "month", "day").alias("report_date"),
-    ).agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("rows"))
+        *carry,
+    )
 
 
 def all_county_daily_totals(reports: DataFrame) -> DataFrame:

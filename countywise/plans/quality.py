@@ -15,7 +15,13 @@ from countywise.functions.names import canonical_name, fold_unicode, with_folded
 from countywise.operators.aggregates import distinct_rows
 from countywise.operators.filters import scan_period
 from countywise.operators.joins import restrict_to_entities
-from countywise.plans.jurisdictions import KEYS, all_county_daily_totals, dated_rows, us_jurisdiction_rows
+from countywise.plans.jurisdictions import (
+    KEYS,
+    all_county_daily_totals,
+    dated_rows,
+    us_jurisdiction_rows,
+    with_jurisdiction_keys,
+)
 from countywise.plans.population import merge_member_populations
 from countywise.sources.tables import REPORT_COLUMNS, Tables
 
@@ -210,12 +216,8 @@ def sub_area_day_groups(reports: DataFrame) -> DataFrame:
     day across many keys before the jurisdiction-level step.
     """
     rows = distinct_rows(dated_rows(us_jurisdiction_rows(reports)))
-    return rows.groupBy(
-        canonical_name("admin2").alias("admin2"),
-        canonical_name("province_state").alias("province_state"),
-        "sub_area",
-        date_from_parts("year", "month", "day").alias("report_date"),
-    ).agg(
+    keyed = with_jurisdiction_keys(rows, ["sub_area", "confirmed", "deaths", "recovered"])
+    return keyed.groupBy(*KEYS, "sub_area", "report_date").agg(
         F.sum("confirmed").alias("confirmed"),
         F.sum("deaths").alias("deaths"),
         F.sum("recovered").alias("recovered"),

@@ -32,9 +32,15 @@ def winner_updates(stream: DataFrame) -> DataFrame:
     applicable = stream.where(
         (F.col("country_region") == "US") & F.col("admin2").isNotNull() & F.col("province_state").isNotNull()
     )
-    return applicable.groupBy(
-        canonical_name("admin2").alias("admin2"), canonical_name("province_state").alias("province_state"), "report_date"
-    ).agg(F.max(F.struct("revised_at", "revision_id", *MEASURES)).alias("_w"), F.count(F.lit(1)).alias("revisions"))
+    keyed = applicable.select(
+        canonical_name("admin2").alias("admin2"),
+        canonical_name("province_state").alias("province_state"),
+        "report_date",
+        "revised_at",
+        "revision_id",
+        *MEASURES,
+    )
+    return keyed.groupBy(*DAY_KEYS).agg(F.max(F.struct("revised_at", "revision_id", *MEASURES)).alias("_w"), F.count(F.lit(1)).alias("revisions"))
 
 
 def read_winners(spark: SparkSession, table_dir: str) -> DataFrame:
