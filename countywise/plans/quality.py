@@ -37,30 +37,39 @@ def dedupe_report_rows(reports: DataFrame) -> DataFrame:
 
 
 def latest_report_lines(reports: DataFrame) -> DataFrame:
-    """Keep, per jurisdiction, sub-area and day, only the most recently loaded rows."""
-    rows = distinct_rows(dated_rows(reports))
-    rows = with_folded_names(rows, ["province_state", "admin2"])
-    rows = rows.withColumn("report_date", date_from_parts("year", "month", "day"))
-    group = Window.partitionBy("country_region", "norm_province_state", "norm_admin2", "sub_area", "report_date")
-    ranked = rows.select(
+    """Keep, per jurisdiction, sub-area and day, only the most recently loaded rows.
+
+    The group statistics are two partial aggregates (per load time, then per group), so a
+    group holding a large share of the rows is combined inside each task; the rows then
+    meet their group's latest load time in an equi-join that adaptive execution can split
+    when one group is much larger than the rest.
+    """
+    rows = with_folded_names(distinct_rows(dated_rows(reports)), ["province_state", "admin2"])
+    rows = rows.select(
         "country_region",
         F.col("norm_province_state").alias("province_state"),
         F.col("norm_admin2").alias("admin2"),
         "sub_area",
-        "report_date",
+        date_from_parts("year", "month", "day").alias("report_date"),
         "confirmed",
         "deaths",
         "recovered",
         "ingested_at",
-        F.max("ingested_at").over(group).alias("_latest"),
-        F.count(F.lit(1)).over(group).alias("_n"),
-        F.count(F.lit(1)).over(group.orderBy(F.col("ingested_at").desc()).rangeBetween(Window.unboundedPreceding, 0)).alias("_kept"),
     )
-    latest = ranked.where(F.col("ingested_at").eqNullSafe(F.col("_latest")))
-    return latest.select(
-        "country_region", "province_state", "admin2", "sub_area", "report_date", "confirmed", "deaths",
-        "recovered", "ingested_at", (F.col("_n") - F.col("_kept")).alias("superseded"),
+    group = ["country_region", "province_state", "admin2", "sub_area", "report_date"]
+    per_load = rows.groupBy(*group, "ingested_at").agg(F.count(F.lit(1)).alias("_c"))
+    stats = per_load.groupBy(*group).agg(
+        F.max("ingested_at").alias("_latest"),
+        F.max_by("_c", "ingested_at").alias("_kept"),
+        F.sum("_c").alias("_n"),
     )
+    s = stats.select(*[F.col(c).alias(f"_g_{c}") for c in group], "_latest", "_kept", "_n")
+    cond = F.col("ingested_at").eqNullSafe(F.col("_latest"))
+    for c in group:
+        cond = cond & rows[c].eqNullSafe(s[f"_g_{c}"])
+    kept = rows.join(s, cond, "inner")
+    return kept.select(*group[:4], "report_date", "confirmed", "deaths", "recovered", "ingested_at",
+                       (F.col("_n") - F.col("_kept")).alias("superseded"))
 
 
 def normalize_report_names(reports: DataFrame) -> DataFrame:

@@ -28,6 +28,39 @@ REVISION_COLUMNS = [
 
 MANIFEST_COLUMNS = ["run_date", "run_time", "dbtable", "registered_at"]
 
+# Declared input schemas. Reading with them skips footer inference and keeps the date
+# parts of a year/month/day-partitioned report table as text, as they are stored.
+SCHEMAS = {
+    "daily_reports": (
+        "fips string, admin2 string, province_state string, country_region string, "
+        "last_update timestamp_ntz, lat double, long_ double, confirmed bigint, deaths bigint, "
+        "recovered bigint, active bigint, combined_key string, incident_rate double, "
+        "case_fatality_ratio double, sub_area string, source_file string, "
+        "ingested_at timestamp_ntz, year string, month string, day string"
+    ),
+    "county_population": (
+        "geo_id bigint, sumlev string, state string, county string, stname string, ctyname string, "
+        "census2010pop bigint, popestimate2018 bigint, popestimate2019 bigint"
+    ),
+    "county_crosswalk": (
+        "geo_id bigint, ctyname string, stname string, admin2 string, fips string"
+    ),
+    "report_revisions": (
+        "revision_id bigint, fips string, admin2 string, province_state string, country_region string, "
+        "report_date date, confirmed bigint, deaths bigint, recovered bigint, "
+        "revised_at timestamp_ntz, note string"
+    ),
+    "report_lines": (
+        "path string, line_no int, line string"),
+    "state_registry": (
+        "state_name string, state_code string, state_fips string, country_region string, "
+        "aliases array<string>, is_territory boolean"
+    ),
+    "run_manifest": (
+        "run_date string, run_time string, dbtable string, registered_at timestamp_ntz"
+    ),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -43,7 +76,8 @@ def read_table(
     cores once after the scan, so the map-side work that follows is not serial. Inputs
     with enough splits, as any large multi-file table has, are read as they are.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(data_dir, name))
     missing = [c for c in (columns or []) if c not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
