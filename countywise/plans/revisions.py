@@ -87,6 +87,35 @@ def duplicate_revision_deliveries(revisions: DataFrame) -> DataFrame:
     return groups.select("keep_id", F.slice("_ids", 2, F.size("_ids")).alias("dropped_ids"), "copies")
 
 
+def revision_latency_by_state(revisions: DataFrame, late_days: int = 7) -> DataFrame:
+    """How long after a report day its corrections arrive, per state and report month.
+
+    One row per folded US state name and month of the revised day: distinct deliveries
+    (copies delivered under a new id count once), the mean and largest delay in whole days
+    from the report day to revised_at, and how many arrived more than ``late_days`` later.
+    The delay says how long a published snapshot for that month stays provisional.
+    """
+    payload = [c for c in revisions.columns if c != "revision_id"]
+    r = revisions.where((F.col("country_region") == "US") & F.col("province_state").isNotNull())
+    r = r.dropDuplicates(payload)
+    delay = F.datediff(F.to_date("revised_at"), F.col("report_date"))
+    keyed = with_folded_names(r, ["province_state"]).select(
+        F.col("norm_province_state").alias("province_state"),
+        F.trunc("report_date", "month").alias("report_month"),
+        delay.alias("_delay"),
+    )
+    return keyed.groupBy("province_state", "report_month").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.avg("_delay").alias("mean_delay_days"),
+        F.max("_delay").cast("int").alias("max_delay_days"),
+        F.count(F.when(F.col("_delay") > late_days, True)).alias("late_revisions"),
+    )
+
+
+def run_revision_latency_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision_latency_by_state(Tables(spark, data_dir).report_revisions)
+
+
 def run_upsert_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return upsert_report_revisions(t.daily_reports, t.report_revisions)
