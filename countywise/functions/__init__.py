@@ -8,7 +8,7 @@ from countywise.functions.dates import (
     to_int,
 )
 from countywise.functions.names import canonical_name, entity_label, fold_unicode, name_key
-from countywise.functions.rates import difference_or_zero, per_capita
+from countywise.functions.rates import difference_or_zero, per_capita, round_rate
 
 __all__ = [
     "canonical_name",
@@ -19,6 +19,7 @@ __all__ = [
     "format_day",
     "name_key",
     "per_capita",
+    "round_rate",
     "run_stamp_parts",
     "stamp_from_name",
     "to_int",

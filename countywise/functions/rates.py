@@ -30,6 +30,12 @@ def per_capita(value: Column | str, population: Column | str, scale: int = 1_000
     return F.when((p > 0) & (F.abs(rate) < F.lit(Decimal(RATE_LIMIT))), rate.cast("decimal(10,0)"))
 
 
+def round_rate(col: Column | str) -> Column:
+    """A rate rounded half away from zero to a whole number, NULL when it does not fit
+    decimal(10,0)."""
+    return _c(col).try_cast("decimal(10,0)")
+
+
 def difference_or_zero(current: Column | str, previous: Column | str) -> Column:
     """``current - previous``, or 0 when either side is NULL."""
     return F.coalesce(_c(current) - _c(previous), F.lit(0))

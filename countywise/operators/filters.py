@@ -26,6 +26,22 @@ def name_rule_predicate(name: str, parent: str, rules: tuple[NameRule, ...]) ->
     return reduce(lambda a, b: a | b, per_rule)
 
 
+def filter_name_like(df: DataFrame, col: str, needles: list[str]) -> DataFrame:
+    """Keep rows whose ``col`` contains any needle, ignoring case (plain substrings)."""
+    lowered = F.lower(F.col(col))
+    return df.where(reduce(lambda a, b: a | b, [lowered.contains(F.lit(n.lower())) for n in needles]))
+
+
+def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
+    """Keep rows whose ``col`` contains ``text``, case-sensitive."""
+    return df.where(F.col(col).contains(F.lit(text)))
+
+
+def filter_equals(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Keep rows equal to every ``column -> value`` pair; NULL matches nothing."""
+    return df.where(reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in values.items()]))
+
+
 def filter_scoped_names(df: DataFrame, name: str, parent: str, rules: tuple[NameRule, ...]) -> DataFrame:
     """Keep rows whose ``name`` matches a rule of its exact ``parent``."""
     return df.where(name_rule_predicate(name, parent, rules))

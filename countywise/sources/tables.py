@@ -89,6 +89,12 @@ def read_table(
     return out
 
 
+def scan_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Scan a table registered in the session catalog, keeping only ``columns``."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df
+
+
 class Tables:
     """The input tables of one data folder, read lazily by name."""
 
