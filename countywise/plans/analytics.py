@@ -214,11 +214,11 @@ def approx_rate_percentiles(trends: DataFrame, accuracy: int = 10_000) -> DataFr
 def stale_reporters(totals: DataFrame, days: int = 7) -> DataFrame:
     """Jurisdictions silent for more than ``days`` before the latest report day overall."""
     last = totals.groupBy(*KEYS).agg(F.max("report_date").alias("last_report"))
-    # one row, so the join below broadcasts a single row to every task
-    as_of = totals.agg(F.max("report_date").alias("as_of")).withColumn("_one", F.lit(1))
-    joined = last.withColumn("_one", F.lit(1)).join(F.broadcast(as_of), "_one")
+    # the latest day overall is a scalar subquery, computed once and read by every task
+    as_of = totals.agg(F.max("report_date")).scalar()
+    r = last.withColumn("as_of", as_of)
     silent = F.datediff("as_of", "last_report")
-    return joined.where(silent > days).select(*KEYS, "last_report", "as_of", silent.cast("int").alias("days_silent"))
+    return r.where(silent > days).select(*KEYS, "last_report", "as_of", silent.cast("int").alias("days_silent"))
 
 
 def reporting_gaps(totals: DataFrame) -> DataFrame:

@@ -186,9 +186,9 @@ def population_coverage(totals: DataFrame, population: DataFrame, crosswalk: Dat
 def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per state and report day: the fraction of the state's mapped jurisdictions reporting.
 
-    The (state, day) frame is built from each state's calendar between the first and last
-    report day overall, kept to days that occur in the data, so no product of two tables
-    is formed.
+    The (state, day) frame is each state's calendar between the first and last report
+    day overall (two scalar subqueries), kept to days that occur in the data, so no
+    product of two tables is formed.
     """
     expected = (
         crosswalk.where(F.col("admin2").isNotNull())
@@ -197,13 +197,11 @@ def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     per_state = expected.groupBy("province_state").agg(F.count(F.lit(1)).alias("expected"))
     days = totals.select("report_date").distinct()
-    bounds = days.agg(F.min("report_date").alias("_lo"), F.max("report_date").alias("_hi")).withColumn("_one", F.lit(1))
-    frame = (
-        per_state.withColumn("_one", F.lit(1))
-        .join(F.broadcast(bounds), "_one")
-        .select("province_state", "expected", F.explode(F.sequence("_lo", "_hi")).alias("report_date"))
-        .join(days, "report_date", "left_semi")
-    )
+    # first and last report day overall are scalar subqueries, computed once
+    span = days.agg(F.struct(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))).scalar()
+    frame = per_state.select(
+        "province_state", "expected", F.explode(F.sequence(span["lo"], span["hi"])).alias("report_date")
+    ).join(days, "report_date", "left_semi")
     reporting = (
         totals.select(*KEYS, "report_date")
         .join(expected, KEYS, "left_semi")
