@@ -57,13 +57,25 @@ def merge_member_populations(population: DataFrame, crosswalk: DataFrame) -> Dat
     )
 
 
+def merged_populations(population: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Population per report name (as merge_member_populations) without the member count,
+    which would add a distinct-count aggregation that denominators do not need."""
+    units = unit_report_names(crosswalk)
+    lines = population.dropDuplicates().select("geo_id", "popestimate2019")
+    return (
+        units.join(lines, "geo_id", "left")
+        .groupBy("admin2", "province_state")
+        .agg(F.sum("popestimate2019").alias("population"))
+    )
+
+
 def jurisdiction_populations(population: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Merged populations keyed like the report side: trimmed, NFC-folded, lower-cased.
 
     Spellings that collapse to one key are added together, so the result is unique on
     (admin2, province_state) and safe to join to one row per jurisdiction and day.
     """
-    merged = merge_member_populations(population, crosswalk)
+    merged = merged_populations(population, crosswalk)
     keyed = merged.select(
         canonical_name("admin2").alias("admin2"),
         canonical_name("province_state").alias("province_state"),

@@ -22,7 +22,7 @@ from countywise.plans.jurisdictions import (
     us_jurisdiction_rows,
     with_jurisdiction_keys,
 )
-from countywise.plans.population import merge_member_populations
+from countywise.plans.population import merged_populations
 from countywise.sources.tables import REPORT_COLUMNS, Tables
 
 FILTERED_REPORT_COLUMNS = [
@@ -168,7 +168,7 @@ def duplicate_report_summary(reports: DataFrame) -> DataFrame:
 def population_coverage(totals: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Jurisdictions with reports but no population, and populations with no reports."""
     reported = totals.groupBy(*KEYS).agg(F.countDistinct("report_date").alias("report_days"))
-    merged = merge_member_populations(population, crosswalk).select(
+    merged = merged_populations(population, crosswalk).select(
         canonical_name("admin2").alias("admin2"),
         canonical_name("province_state").alias("province_state"),
         "population",
