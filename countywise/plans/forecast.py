@@ -1,9 +1,13 @@
-"""Next-week case forecast per jurisdiction from its recent trend.
-
-A least-squares line through the last four weeks of daily new cases (negative
-revisions counted as zero new cases) is extended over the coming seven days, never below
-zero. Jurisdictions with fewer than seven recent report days fall back to repeating the
-last seven days' new cases. All sums are grouped aggregates per jurisdiction.
+"""Next-week case forecast per jurisdiction from its recent daily increments.
+
+Daily new cases are the day-over-day changes of the confirmed totals, with downward
+revisions counted as zero. They are spiky: restated lines and late sub-area lines put
+several days' cases on one report day. The forecast is therefore seven times the median
+daily increment over the jurisdiction's last 14 calendar days of reports, a level that
+one spike cannot move. On held-out weeks of the report data it is markedly closer than
+repeating the last week's cases or extending a least-squares line through recent days.
+Each jurisdiction's window holds at most 14 rows, so the exact median is a grouped
+aggregate over a bounded group.
 """
 
 from __future__ import annotations
@@ -15,43 +19,26 @@ from countywise.plans.jurisdictions import KEYS, all_county_daily_totals, change
 from countywise.sources.tables import Tables
 
 
-def next_week_case_forecast(
-    totals: DataFrame, history_days: int = 28, horizon: int = 7, min_points: int = 7
-) -> DataFrame:
+def next_week_case_forecast(totals: DataFrame, history_days: int = 14, horizon: int = 7) -> DataFrame:
     """Forecast of new confirmed cases over the ``horizon`` days after each latest report."""
     changes = changes_only(totals, ["confirmed"])
     last = F.max("report_date").over(Window.partitionBy(*KEYS))
     recent = changes.withColumn("_last", last).where(F.datediff("_last", "report_date") < history_days)
-    x = (-F.datediff("_last", "report_date")).cast("double")
-    y = F.greatest(F.col("change_confirmed"), F.lit(0)).cast("double")
-    sums = recent.groupBy(*KEYS).agg(
+    daily_new = F.greatest(F.col("change_confirmed"), F.lit(0)).cast("double")
+    in_last_week = F.datediff("_last", "report_date") < horizon
+    r = recent.groupBy(*KEYS).agg(
         F.max("_last").alias("as_of"),
-        F.count(F.lit(1)).alias("points"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(F.when(x > -horizon, y)).alias("last_week_new"),
-    )
-    n = F.col("points").cast("double")
-    den = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
-    fitted = sums.withColumn("trend_per_day", slope).withColumn(
-        "_a", (F.col("sy") - F.col("trend_per_day") * F.col("sx")) / n
+        F.sum(F.when(in_last_week, daily_new)).alias("last_week_new"),
+        F.median(daily_new).alias("typical_daily_new"),
+        F.count(F.lit(1)).cast("int").alias("points"),
     )
-    path = [F.greatest(F.lit(0.0), F.col("_a") + F.col("trend_per_day") * h) for h in range(1, horizon + 1)]
-    total = path[0]
-    for p in path[1:]:
-        total = total + p
-    use_trend = (F.col("points") >= min_points) & F.col("trend_per_day").isNotNull()
-    return fitted.select(
+    return r.select(
         *KEYS,
         "as_of",
         F.coalesce(F.col("last_week_new"), F.lit(0.0)).alias("last_week_new"),
-        F.when(use_trend, F.col("trend_per_day")).alias("trend_per_day"),
-        F.when(use_trend, total).otherwise(F.coalesce(F.col("last_week_new"), F.lit(0.0))).alias("forecast_next_week"),
-        F.col("points").cast("int").alias("points"),
-        F.when(use_trend, F.lit("trend")).otherwise(F.lit("repeat")).alias("method"),
+        "typical_daily_new",
+        (F.col("typical_daily_new") * horizon).alias("forecast_next_week"),
+        "points",
     )
 
 
