@@ -116,3 +116,18 @@ def test_union_of_single_entity_runs_equals_keyed_run(spark):
     stacked = union_entity_series(rep, ent)
     keyed = regional_trends(rep, ent).select(*stacked.columns)
     assert stacked.exceptAll(keyed).count() == 0 and keyed.exceptAll(stacked).count() == 0
+
+
+def test_renamed_measure_gives_same_values_under_generated_names(spark):
+    from countywise.plans.regional import multi_measure_trends
+
+    ent = entity_denominators(population_df(spark), crosswalk_df(spark))
+    rep = reports_df(spark)
+    a = multi_measure_trends(rep, ent, TrendSpec(measures=("confirmed",)))
+    b = multi_measure_trends(rep.withColumnRenamed("confirmed", "cases"), ent, TrendSpec(measures=("cases",)))
+    renamed = b.toDF(*[c.replace("cases", "confirmed") for c in b.columns])
+    assert a.exceptAll(renamed).count() == 0 and renamed.exceptAll(a).count() == 0
+    keyed = regional_trends(rep, ent).select("admin2", "changePerM", "movingAveragePerM")
+    gen = a.select("admin2", F.col("confirmed_rate_change").alias("changePerM"),
+                   F.col("confirmed_rate_mean").alias("movingAveragePerM"))
+    assert keyed.exceptAll(gen).count() == 0
