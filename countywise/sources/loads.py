@@ -50,7 +50,7 @@ def read_partitioned_reports(spark: SparkSession, target_dir: str, schema: Struc
 
 def loaded_paths(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """Paths recorded as loaded: the ``path`` values inside committed load folders."""
-    folders = committed_subfolders(spark, target_dir)
+    folders = [f for f in committed_subfolders(spark, target_dir) if f.rsplit("/", 1)[-1].startswith("commit=")]
     if not folders:
         return None
     return spark.read.parquet(*folders).select(*PARSED_COLUMNS)
@@ -71,24 +71,36 @@ def resume_report_load(
     own ``path`` values are the record of which files are done, so rows and record land
     in one commit. A restart reads the committed folders, skips their paths, and loads
     the rest; a folder left without a marker by a stop is ignored and its files reload.
-    Files are grouped by a hash of their path, so no ordering of file names is gathered
-    in one place. ``max_commits`` bounds how many groups one call loads.
+
+    The pending files' lines are parsed once into a staging table below the target,
+    partitioned by commit group (a hash of the path, so no ordering of file names is
+    gathered in one place); each commit then reads only its own partition. A stop during
+    staging only costs the staging pass: the next call stages again in a fresh folder.
+    ``max_commits`` bounds how many groups one call loads.
     """
     done = loaded_paths(spark, target_dir)
     files = lines.select("path").distinct()
     pending = files if done is None else files.join(done.select("path").distinct(), "path", "left_anti")
     n_pending = pending.count()
-    groups = max(1, -(-n_pending // files_per_commit))
-    classified = classify_lines(lines, registry)
-    commits = 0
-    for g in range(groups if n_pending else 0):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chosen = pending.where(F.pmod(F.xxhash64("path"), F.lit(groups)) == g)
-        rows = parsed_rows(classified.join(chosen, "path", "left_semi"))
-        rows.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/commit={uuid.uuid4().hex}")
-        commits += 1
+    if n_pending:
+        groups = max(1, -(-n_pending // files_per_commit))
+        staging = f"{target_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+        todo = classify_lines(lines.join(pending, "path", "left_semi"), registry)
+        (
+            parsed_rows(todo)
+            .withColumn("_group", F.pmod(F.xxhash64("path"), F.lit(groups)))
+            .write.partitionBy("_group")
+            .parquet(staging)
+        )
+        staged = spark.read.parquet(staging)
+        commits = 0
+        for g in range(groups):
+            if max_commits is not None and commits >= max_commits:
+                break
+            rows = staged.where(F.col("_group") == g).select(*PARSED_COLUMNS)
+            rows.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/commit={uuid.uuid4().hex}")
+            commits += 1
     result = loaded_paths(spark, target_dir)
     if result is None:
-        return parsed_rows(classified).limit(0)
+        return parsed_rows(classify_lines(lines, registry)).limit(0)
     return result
