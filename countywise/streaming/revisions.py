@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from countywise.functions.names import canonical_name
 from countywise.plans.revisions import upsert_revisions
-from countywise.streaming.changelog import read_latest, run_available
+from countywise.streaming.changelog import COMPACT_EVERY, read_latest, run_available
 
 DAY_KEYS = ["admin2", "province_state", "report_date"]
 MEASURES = ["confirmed", "deaths", "recovered"]
@@ -45,14 +45,25 @@ def winner_updates(stream: DataFrame) -> DataFrame:
 
 def read_winners(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current winning revision per jurisdiction and day."""
-    return read_latest(spark, table_dir, DAY_KEYS)
+    return read_latest(spark, table_dir, DAY_KEYS).drop("batch_id")
 
 
 def stream_revision_upsert(
-    spark: SparkSession, source_dir: str, work_dir: str, schema: StructType, base: DataFrame
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    schema: StructType,
+    base: DataFrame,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Apply the revisions available now to ``base`` daily totals; restartable."""
     table_dir = f"{work_dir}/winners"
-    run_available(winner_updates(revision_stream(spark, source_dir, schema)), f"{work_dir}/checkpoint", table_dir)
+    run_available(
+        winner_updates(revision_stream(spark, source_dir, schema)),
+        f"{work_dir}/checkpoint",
+        table_dir,
+        DAY_KEYS,
+        compact_every,
+    )
     merged = upsert_revisions(base, read_winners(spark, table_dir))
     return merged.select(*DAY_KEYS, *MEASURES, "revised", "revision_id")

@@ -48,14 +48,15 @@ def test_stream_totals_equal_batch_after_restart(spark, tables):
     work = _work(spark, "totals")
     feed = f"{work}/feed"
     _feed(reports, "ingested_at", feed, 0, 3)
-    first = rs.stream_report_totals(spark, feed, work, reports.schema)
+    # compact every other batch, so that reads go through compactions and later batches
+    first = rs.stream_report_totals(spark, feed, work, reports.schema, compact_every=2)
     assert first.count() > 0
     _feed(reports, "ingested_at", feed, 3, CHUNKS)
-    final = rs.stream_report_totals(spark, feed, work, reports.schema)
+    final = rs.stream_report_totals(spark, feed, work, reports.schema, compact_every=2)
     cols = ["admin2", "province_state", "report_date", "confirmed", "deaths", "recovered", "rows"]
     assert _rows(final, cols) == _rows(all_county_daily_totals(reports), cols)
     # a restart with nothing new changes nothing
-    again = rs.stream_report_totals(spark, feed, work, reports.schema)
+    again = rs.stream_report_totals(spark, feed, work, reports.schema, compact_every=2)
     assert _rows(again, cols) == _rows(final, cols)
 
 
@@ -82,9 +83,11 @@ def test_stream_entity_trends_equal_batch(spark, tables):
     work = _work(spark, "trends")
     feed = f"{work}/feed"
     _feed(reports, "ingested_at", feed, 0, 2)
-    rs.stream_entity_trends(spark, feed, work, reports.schema, tables.county_population, tables.county_crosswalk)
+    rs.stream_entity_trends(spark, feed, work, reports.schema, tables.county_population, tables.county_crosswalk,
+                            compact_every=2)
     _feed(reports, "ingested_at", feed, 2, CHUNKS)
-    got = rs.stream_entity_trends(spark, feed, work, reports.schema, tables.county_population, tables.county_crosswalk)
+    got = rs.stream_entity_trends(spark, feed, work, reports.schema, tables.county_population,
+                                  tables.county_crosswalk, compact_every=2)
     cols = ["admin2", "province_state", "report_date", "confirmed", "confirmed_per_m", "change_confirmed_per_m",
             "mean_confirmed_per_m", "mean_deaths_per_m"]
     expected = all_county_trend_columns(reports, tables.county_population, tables.county_crosswalk)
@@ -98,8 +101,8 @@ def test_stream_revision_upsert_equals_batch(spark, tables):
     feed = f"{work}/feed"
     # arrival order inside each chunk is arbitrary, and later chunks hold later revisions
     _feed(revisions, "revised_at", feed, 0, 3)
-    rv.stream_revision_upsert(spark, feed, work, revisions.schema, base)
+    rv.stream_revision_upsert(spark, feed, work, revisions.schema, base, compact_every=3)
     _feed(revisions, "revised_at", feed, 3, CHUNKS)
-    got = rv.stream_revision_upsert(spark, feed, work, revisions.schema, base)
+    got = rv.stream_revision_upsert(spark, feed, work, revisions.schema, base, compact_every=3)
     cols = ["admin2", "province_state", "report_date", "confirmed", "deaths", "recovered", "revised", "revision_id"]
     assert _rows(got, cols) == _rows(upsert_report_revisions(tables.daily_reports, revisions), cols)
