@@ -49,3 +49,18 @@ def test_report_scan_prunes_columns(spark, mid_dir):
     pushed = re.search(r"PushedFilters: \[(.*)\]", text).group(1)
     for f in ("EqualTo(country_region,US)", "IsNotNull(admin2)", "IsNotNull(province_state)"):
         assert f in pushed
+
+
+# runners that write tables while they are called, rather than only building a plan
+WRITING_RUNNERS = {"load_daily_reports_partitioned", "resume_report_load", "incremental_trends_refresh"}
+
+
+def test_no_cross_joins_or_python_in_any_batch_job(spark, mid_dir):
+    from countywise.__main__ import runners
+
+    for name, run in sorted(runners().items()):
+        if name in WRITING_RUNNERS:
+            continue
+        plan = _plan(run(spark, mid_dir))
+        for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "ArrowEvalPython", "BatchEvalPython"):
+            assert bad not in plan, f"{name}: {bad}"
