@@ -30,3 +30,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
+    """Left-join ``rows`` to a small ``table`` with one row per ``key``, safe for hot keys.
+
+    The rows of a key are dealt over ``salts`` parts by a hash of ``spread_by``, and every
+    row of ``table`` goes to each part.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", part).join(copies, [key, "_salt"], "left").drop("_salt")

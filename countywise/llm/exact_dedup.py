@@ -7,14 +7,10 @@ reaches its last group as at most ``salts`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywise.llm.common import lower_ascii
-
-
-def _salt(salts: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")
+from countywise.llm.common import join_salted, lower_ascii
 
 
 def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
@@ -28,7 +24,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     """
     content = lower_ascii(F.col("text"))
     rows = docs.select("doc_id", content.alias("_content")).withColumn("text_sha256", F.sha2("_content", 256))
-    by_salt = rows.groupBy("text_sha256", _salt(salts).alias("_salt"), "_content").agg(
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("_salt")
+    by_salt = rows.groupBy("text_sha256", salt, "_content").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
     groups = by_salt.groupBy("text_sha256", "_content").agg(
@@ -45,10 +42,9 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
                 F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("text_sha256"))).cast("long")
             ),
         )
-        .select("text_sha256", "keep_id", "group_size", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+        .select("text_sha256", "keep_id", "group_size")
     )
-    members = rows.select("doc_id", "text_sha256", _salt(salts).alias("_salt"))
-    return members.join(repeated, ["text_sha256", "_salt"], "left").select(
+    return join_salted(rows.select("doc_id", "text_sha256"), repeated, "text_sha256", "doc_id", salts).select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywise.llm.common import LOWER_BYTES
+from countywise.llm.common import LOWER_BYTES, join_salted
 
 BLANK = b" \t\n\x0b\x0c\r"
 PROBES = 4
@@ -154,8 +154,8 @@ def drop_repeated_lines(
         .select("key", "_keeper")
     )
     drops = (
-        seen.join(repeated, "key")
-        .where(~F.col("doc_id").eqNullSafe(F.col("_keeper")))
+        join_salted(seen, repeated.withColumn("_repeated", F.lit(True)), "key", "doc_id")
+        .where(F.col("_repeated") & ~F.col("doc_id").eqNullSafe(F.col("_keeper")))
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_list("key").alias("drop"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywise.llm import exact_dedup, line_dedup, packing, pii, simhash, toxicity
+from countywise.llm import class_lm, exact_dedup, line_dedup, mixing, packing, pii, simhash, topk, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,31 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all vectors for every fiftieth one."""
+    return topk.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned outside one fold."""
+    held = (fold(F.col("doc_id"), 7) == 2).alias("held_out")
+    return class_lm.score_texts(read(spark, data_dir, "documents").select("doc_id", "text", held))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to compressed archives and read back."""
+    archives = warc.write_pages(read(spark, data_dir, "pages"))
+    return warc.read_pages(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rates that make nine tenths of the expected tokens come from good documents."""
+    domain = F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain")
+    return mixing.mix_to_targets(docs, labels.select("doc_id", domain), {"good": 0.9, "poor": 0.1})
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to see each document so that good and poor ones reach their weights."""
+    return quality_rates(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -99,13 +99,17 @@ def fit_sentence_model(
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, max_labelled: int = 6000, threshold: float = 0.3
+    docs: DataFrame,
+    labelled: DataFrame,
+    max_labelled: int = 6000,
+    threshold: float = 0.3,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Toxicity of every document and the sentences that cause it.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1); rows with NULL labels are skipped. At
     most ``max_labelled`` of them are fitted, those whose texts have the smallest hashes.
-    Returns per row of ``docs``: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from
+    Returns per row of ``docs`` its columns named in ``keep``, ``score`` (0 to 1), ``predicted`` (1 from
     ``threshold`` on) and ``offending``: start and end in bytes of the UTF-8 text, and
     score, of each sentence that alone reaches the threshold. NULL and empty texts are
     scored as one empty sentence.
@@ -135,7 +139,7 @@ def score_toxicity(
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             scores, offending = [], []
-            for text in batch["text"]:
+            for text in batch["_text"]:
                 clean, found, at = 0.0, [], 0
                 for sentence in sentences(text.as_py()):
                     if weight := sum(map(weight_of, sorted(set(sentence.split())))):
@@ -149,16 +153,17 @@ def score_toxicity(
                 scores.append(float(-np.expm1(clean)))
                 offending.append(found)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch["doc_id"],
-                    "score": pa.array(scores, pa.float64()),
-                    "predicted": pa.array([int(s >= threshold) for s in scores], pa.int32()),
-                    "offending": pa.array(offending, kind),
-                }
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch[c] for c in keep),
+                    pa.array(scores, pa.float64()),
+                    pa.array([int(s >= threshold) for s in scores], pa.int32()),
+                    pa.array(offending, kind),
+                ],
+                [*keep, "score", "predicted", "offending"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        score, f"doc_id {kind}, score double, predicted int, offending array<struct<start:int,end:int,score:double>>"
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return docs.select(*keep, F.col("text").cast("binary").alias("_text")).mapInArrow(
+        score, f"{kinds}score double, predicted int, offending array<struct<start:int,end:int,score:double>>"
     )
