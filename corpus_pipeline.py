@@ -11,8 +11,8 @@ from countywise.llm.common import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents not predicted toxic."""
-    labelled = queries.labelled_documents(docs, queries.read(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, labelled, keep=docs.columns)
+    labels = queries.training_labels(queries.read(spark, sf_dir, "labels"))
+    scored = toxicity.score_toxicity(docs, labels, keep=docs.columns)
     return scored.where("predicted = 0").select(*docs.columns)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywise.llm.common import join_salted, lower_ascii
+from countywise.llm.common import join_salted, lower_ascii, stored
 
 
 def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
@@ -59,9 +59,17 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     Of rows repeating both ``doc_id`` and text any one stays. Column names of ``docs`` may
     be anything beside ``doc_id`` and ``text``.
     """
-    winners = exact_duplicates(docs, salts).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256")
+    found = stored(exact_duplicates(docs, salts), "exact-duplicates").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"), "kept"
     )
+    again = found.where("kept").groupBy("_id", "_text").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
     rows = docs.withColumn("_sha256", F.sha2(lower_ascii(docs["text"]), 256))
-    same = rows["doc_id"].eqNullSafe(winners["_kept_id"]) & (rows["_sha256"] == winners["_kept_sha256"])
-    return rows.join(winners, same, "left_semi").dropDuplicates(["doc_id", "_sha256"]).select(*docs.columns)
+
+    def rows_with(table: DataFrame, how: str) -> DataFrame:
+        return rows.join(table, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_text")), how)
+
+    gone = found.where("not kept").select("_id", "_text")
+    if again.isEmpty():
+        return rows_with(gone, "left_anti").select(*docs.columns)
+    once = rows_with(gone.union(again), "left_anti")
+    return once.union(rows_with(again, "left_semi").dropDuplicates(["doc_id", "_sha256"])).select(*docs.columns)

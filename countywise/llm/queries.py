@@ -35,16 +35,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with toxicity labels outside the held-out fold."""
-    chosen = labels.where(fold(F.col("doc_id"), 4) != 2).select(F.col("doc_id").alias("_labelled"), "toxic")
-    return docs.join(chosen, docs["doc_id"] == chosen["_labelled"]).select("text", "toxic")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Toxicity labels outside the held-out fold."""
+    return labels.where(fold(F.col("doc_id"), 4) != 2).select("doc_id", "toxic")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside one fold."""
     docs = read(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(docs, labelled_documents(docs, read(spark, data_dir, "labels")))
+    scored = toxicity.score_toxicity(docs, training_labels(read(spark, data_dir, "labels")))
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted", "offending")
 
 

@@ -100,29 +100,30 @@ def fit_sentence_model(
 
 def score_toxicity(
     docs: DataFrame,
-    labelled: DataFrame,
+    labels: DataFrame,
     max_labelled: int = 6000,
     threshold: float = 0.3,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Toxicity of every document and the sentences that cause it.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); rows with NULL labels are skipped. At
-    most ``max_labelled`` of them are fitted, those whose texts have the smallest hashes.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of the documents; NULL labels
+    are skipped. At most ``max_labelled`` documents are fitted, those whose ids have the
+    smallest hashes, so the sample that reaches the driver is bounded.
     Returns per row of ``docs`` its columns named in ``keep``, ``score`` (0 to 1), ``predicted`` (1 from
     ``threshold`` on) and ``offending``: start and end in bytes of the UTF-8 text, and
     score, of each sentence that alone reaches the threshold. NULL and empty texts are
     scored as one empty sentence.
     """
-    sample = (
-        labelled.where("toxic is not null")
-        .select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-        .withColumn("_order", F.xxhash64("text"))
-        .orderBy("_order", "toxic")
+    chosen = (
+        labels.where("toxic is not null")
+        .select(F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("_toxic"))
+        .orderBy(F.xxhash64("_labelled"), "_labelled", "_toxic")
         .limit(max_labelled)
-        .toArrow()
     )
-    model = fit_sentence_model(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), texts["doc_id"] == chosen["_labelled"]).orderBy("doc_id", "_toxic", "text").toArrow()
+    model = fit_sentence_model(sample["text"].to_pylist(), sample["_toxic"].to_pylist())
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
