@@ -36,7 +36,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     grows with the logarithm of its size; a pass is written to the shared folder, so
     neither the plan nor the driver grows.
     """
-    state = None
+    state, links = None, stored(links, "links")
     while True:
         links = stored(_link_parents(_pull_to_smallest(links)), "component-links")
         before, state = state, links.agg(

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywise.llm.common import LOWER_BYTES, stored
+from countywise.llm.common import LOWER_BYTES, join_salted, stored
 from countywise.llm.components import component_labels
 
 BITS = 64
@@ -136,9 +136,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataF
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     marks = stored(fingerprints(docs, words), "fingerprints")
-    nodes = marks.groupBy("simhash").agg(F.min("doc_id").alias("node"))
+    nodes = marks.groupBy("simhash").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("_n"))
     labels = component_labels(near_links(nodes.where("node is not null"), max_bits))
-    groups = nodes.join(labels, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(groups, "simhash").select(
-        "doc_id", "simhash", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id"
+    # a fingerprint that is neither repeated nor linked names its own document
+    groups = nodes.join(labels, "node", "left").where("_n > 1 or component is not null")
+    named = groups.select("simhash", F.coalesce("component", "node").alias("_component"))
+    return join_salted(marks, named, "simhash", "doc_id").select(
+        "doc_id",
+        "simhash",
+        F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
+        F.coalesce("_component", "doc_id").alias("component_id"),
     )
