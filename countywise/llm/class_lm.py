@@ -45,7 +45,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
             counts = np.bincount(row[~held.astype(bool)], minlength=len(words))
             return pa.RecordBatch.from_pydict(
                 {
-                    "block": [uuid.uuid4().hex],
+                    "block": [uuid.uuid4().int >> 65],
                     "words": pa.array([list(words)], pa.list_(pa.binary())),
                     "counts": pa.array([counts], pa.list_(pa.int64())),
                     "tokens": pa.array([row.tobytes()], pa.binary()),
@@ -70,7 +70,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), "held_out").mapInArrow(
         encode,
-        f"block string, words array<binary>, counts array<long>, tokens binary, doc_ids array<{kind}>, "
+        f"block long, words array<binary>, counts array<long>, tokens binary, doc_ids array<{kind}>, "
         "held_out array<boolean>, ends array<long>",
     )
 
@@ -238,7 +238,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
         n[at], own[at] = table["n"].to_numpy(), table["class"].to_numpy()
         return pa.table({"block": table["block"][:1], "n": pa.array([n.tobytes()], pa.binary()), "class": pa.array([own.tobytes()], pa.binary())})
 
-    known = met.groupBy("block").applyInArrow(gather, "block string, n binary, class binary")
+    known = met.groupBy("block").applyInArrow(gather, "block long, n binary, class binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,11 @@ def fit_sentence_model(
 
     # which parts each word has, of those that enough texts share
     parts: dict[bytes, int] = {}
-    pairs = np.array([(i, parts.setdefault(p, len(parts))) for w, i in words.items() for p in parts_of(w)], np.int64).reshape(-1, 2)
+    of_word = array("q")
+    for w, i in words.items():
+        for part_name in parts_of(w):
+            of_word.extend((i, parts.setdefault(part_name, len(parts))))
+    pairs = np.array(of_word, np.int64).reshape(-1, 2)
     order = np.argsort(word, kind="stable")
     bounds = np.searchsorted(word[order], np.arange(len(words) + 1))
     docs = np.zeros(len(parts), np.int64)
@@ -101,7 +105,7 @@ def fit_sentence_model(
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_labelled: int = 6000,
+    max_labelled: int = 5000,
     threshold: float = 0.3,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
