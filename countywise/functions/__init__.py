@@ -3,7 +3,6 @@
 from countywise.functions.dates import (
     date_from_parts,
     format_day,
-    run_stamp_parts,
     stamp_from_name,
     to_int,
 )
@@ -20,7 +19,6 @@ __all__ = [
     "name_key",
     "per_capita",
     "round_rate",
-    "run_stamp_parts",
     "stamp_from_name",
     "to_int",
 ]

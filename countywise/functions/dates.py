@@ -37,16 +37,6 @@ def format_day(date: Column | str) -> Column:
     return F.concat(_c(date).cast("string"), F.lit(" 00:00:00"))
 
 
-def run_stamp_parts(run_at: Column | str) -> Column:
-    """Struct of the zero-padded run date, time and table suffix of a UTC run time."""
-    ts = _c(run_at)
-    return F.struct(
-        F.date_format(ts, "yyyy-MM-dd").alias("run_date"),
-        F.date_format(ts, "HHmm").alias("run_time"),
-        F.date_format(ts, "yyyyMMdd_HHmm").alias("suffix"),
-    )
-
-
 def stamp_from_name(name: Column | str) -> Column:
     """The wall-clock time named by a snapshot table's trailing 'yyyyMMdd_HHmm', else NULL.
 

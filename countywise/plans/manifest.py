@@ -12,12 +12,13 @@ from countywise.sources.tables import Tables
 def manifest_stamp_check(manifest: DataFrame) -> DataFrame:
     """Whether each manifest row's date, time and snapshot name agree with one run stamp."""
     rows = manifest.groupBy("run_date", "run_time", "dbtable").agg(F.count(F.lit(1)).alias("copies"))
-    stamp = stamp_from_name("dbtable")
-    r = rows.withColumn("stamp", stamp)
+    r = rows.withColumn("stamp", stamp_from_name("dbtable"))
+    # the name's own digits are compared as text, so no time zone plays a part
+    day = F.regexp_replace("run_date", "-", "")
     consistent = (
         F.col("stamp").isNotNull()
-        & (F.col("run_date") == F.date_format("stamp", "yyyy-MM-dd"))
-        & (F.col("run_time") == F.date_format("stamp", "HHmm"))
+        & F.col("run_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        & (F.right("dbtable", F.lit(13)) == F.concat(day, F.lit("_"), F.col("run_time")))
     )
     return r.select(
         "run_date", "run_time", "dbtable", "stamp", F.coalesce(consistent, F.lit(False)).alias("consistent"), "copies"

@@ -217,12 +217,12 @@ def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def sub_area_day_groups(reports: DataFrame) -> DataFrame:
-    """Distinct dated US jurisdiction rows summed per (jurisdiction, sub_area, day).
+    """Distinct validly dated rows summed per (jurisdiction, sub_area, day).
 
     Grouping by sub-area first splits a jurisdiction that files many partial lines per
     day across many keys before the jurisdiction-level step.
     """
-    rows = distinct_rows(dated_rows(us_jurisdiction_rows(reports)))
+    rows = distinct_rows(dated_rows(reports))
     keyed = with_jurisdiction_keys(rows, ["sub_area", "confirmed", "deaths", "recovered"])
     return keyed.groupBy(*KEYS, "sub_area", "report_date").agg(
         F.sum("confirmed").alias("confirmed"),
@@ -233,7 +233,7 @@ def sub_area_day_groups(reports: DataFrame) -> DataFrame:
 
 
 def sub_area_daily_changes(reports: DataFrame) -> DataFrame:
-    """Daily totals and confirmed change per sub-area of multi-line jurisdictions."""
+    """Daily totals and confirmed change per sub-area, whatever the country or name."""
     groups = sub_area_day_groups(reports.where(F.col("sub_area").isNotNull()))
     w = Window.partitionBy(*KEYS, "sub_area").orderBy("report_date")
     change = F.coalesce(F.col("confirmed") - F.lag("confirmed").over(w), F.lit(0))
@@ -242,7 +242,7 @@ def sub_area_daily_changes(reports: DataFrame) -> DataFrame:
 
 def hot_jurisdiction_skew_totals(reports: DataFrame) -> DataFrame:
     """Daily totals with the spread of each jurisdiction's rows over its sub-areas."""
-    groups = sub_area_day_groups(reports)
+    groups = sub_area_day_groups(us_jurisdiction_rows(reports))
     return groups.groupBy(*KEYS, "report_date").agg(
         F.sum("confirmed").alias("confirmed"),
         F.sum("rows").alias("rows"),

@@ -1,8 +1,7 @@
 -- Daily totals and confirmed change per sub-area of multi-line jurisdictions.
 WITH d AS (
     SELECT DISTINCT * FROM daily_reports
-    WHERE country_region = 'US' AND admin2 IS NOT NULL AND province_state IS NOT NULL
-      AND try(make_date(try_cast(year AS INTEGER), try_cast(month AS INTEGER), try_cast(day AS INTEGER))) IS NOT NULL
+    WHERE try(make_date(try_cast(year AS INTEGER), try_cast(month AS INTEGER), try_cast(day AS INTEGER))) IS NOT NULL
 ),
 s AS (
     SELECT lower(nfc_normalize(trim(admin2))) AS admin2, lower(nfc_normalize(trim(province_state))) AS province_state, sub_area,

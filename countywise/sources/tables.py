@@ -67,26 +67,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None, spread: bool = False
+    spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None
 ) -> DataFrame:
-    """Scan one input table, keeping only ``columns`` when given.
-
-    With ``spread``, a table whose files yield fewer scan splits than the cluster has
-    cores (one large Parquet row group cannot be split) is dealt round-robin over the
-    cores once after the scan, so the map-side work that follows is not serial. Inputs
-    with enough splits, as any large multi-file table has, are read as they are.
-    """
+    """Scan one input table, keeping only ``columns`` when given."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     df = reader.parquet(table_path(data_dir, name))
     missing = [c for c in (columns or []) if c not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    out = df.select(*columns) if columns else df
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if out.rdd.getNumPartitions() < cores:
-            out = out.repartition(cores)
-    return out
+    return df.select(*columns) if columns else df
 
 
 def scan_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -102,8 +91,8 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
-    def _read(self, name: str, columns: list[str], spread: bool = False) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name, columns, spread)
+    def _read(self, name: str, columns: list[str]) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, columns)
 
     @property
     def daily_reports(self) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from countywise.functions import round_rate, run_stamp_parts, stamp_from_name
+from countywise.functions import round_rate, stamp_from_name
 from countywise.operators import (
     derive_columns,
     exclude_members,
@@ -79,7 +79,5 @@ def test_stamps_and_rate_rounding(spark):
     )
     got = [r.t for r in df.select(stamp_from_name("dbtable").alias("t")).collect()]
     assert str(got[0]) == "2020-04-12 06:05:00" and got[1:] == [None, None]
-    parts = spark.sql("select timestamp_ntz'2020-04-12 06:05:00' as ts").select(run_stamp_parts("ts").alias("p")).first().p
-    assert (parts.run_date, parts.run_time, parts.suffix) == ("2020-04-12", "0605", "20200412_0605")
     rates = spark.createDataFrame([(50.5,), (-2.5,), (1e11,)], "x double").select(round_rate("x").alias("r"))
     assert [r.r for r in rates.collect()] == [Decimal(51), Decimal(-3), None]
