@@ -77,7 +77,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
 def previous_tokens(ends: np.ndarray, n: int) -> np.ndarray:
     """Where each token's predecessor lies in its block; -1 at the start of a text."""
-    before = np.arange(-1, n - 1)
+    before = np.arange(-1, n - 1, dtype=np.int32)
     before[np.r_[0, ends[:-1]]] = -1
     return before
 
@@ -132,7 +132,7 @@ def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                number = np.array([sent.value.get(w, -1) for w in row["words"]])
+                number = np.array([sent.value.get(w, -1) for w in row["words"]], np.int32)
                 tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"])
                 before, held = previous_tokens(ends, len(tokens)), np.repeat(row["held_out"], np.diff(np.r_[0, ends]))
                 a, b = number[tokens[before]], number[tokens]
@@ -165,21 +165,23 @@ def _word_classes(blocks: DataFrame, core: list[bytes], of: np.ndarray, pairs: n
         for batch in batches:
             for i in range(batch.num_rows):
                 words, row = batch["words"][i].values, {k: batch[k][i].as_py() for k in ("tokens", "ends", "held_out", "counts")}
-                own = np.array([known.get(w, -1) for w in words.to_pylist()])
+                own = np.fromiter((known.get(w.as_py(), -1) for w in words), np.int16, len(words))
                 tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"])
                 # the last core word before each token, wherever it is in the text
-                at = np.where(own[tokens] >= 0, np.arange(len(tokens)), -1)
-                last = np.r_[-1, np.maximum.accumulate(at)[:-1]]
-                start = np.repeat(np.r_[0, ends[:-1]], np.diff(np.r_[0, ends]))
+                at = np.where(own[tokens] >= 0, np.arange(len(tokens), dtype=np.int32), np.int32(-1))
+                last = np.full_like(at, -1)
+                last[1:] = np.maximum.accumulate(at)[:-1]
+                start = np.repeat(np.r_[0, ends[:-1]].astype(np.int32), np.diff(np.r_[0, ends]))
                 use = (last >= start) & ~np.repeat(row["held_out"], np.diff(np.r_[0, ends])) & (own[tokens] < 0)
                 word, context = tokens[use], own[tokens[last[use]]]
                 order = np.argsort(word, kind="stable")
                 word, context = word[order], context[order]
+                del at, last, start, use, order
                 best = own.copy()
                 for a in range(0, len(words), 1 << 15):
                     b = min(len(words), a + (1 << 15))
                     i0, i1 = np.searchsorted(word, [a, b])
-                    seen = np.bincount((word[i0:i1] - a) * classes + context[i0:i1], minlength=(b - a) * classes)
+                    seen = np.bincount((word[i0:i1] - a) * classes + context[i0:i1].astype(np.int32), minlength=(b - a) * classes)
                     choice = np.argmax(seen.reshape(-1, classes).astype(np.float32) @ gains, axis=1)
                     best[a:b] = np.where(own[a:b] >= 0, own[a:b], choice)
                 counts = np.array(row["counts"])
@@ -212,7 +214,10 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
     """
     spark = docs.sparkSession
     blocks = stored(token_blocks(docs), "token-blocks")
-    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.words", "w.counts").where("counts > 0")
+    # words too rare in a block to be near the core's frequencies stay out of the ranking
+    least = F.octet_length("tokens") / (4 * 50 * core_words)
+    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"), least.alias("least")).select("w.*", "least")
+    counted = counted.where("counts > 0 and counts >= least")
     by_count = counted.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(core_words)
     core = [bytes(r["words"]) for r in by_count.collect()]
     classes = max(1, min(classes, len(core)))
