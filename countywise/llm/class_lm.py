@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,18 @@ from countywise.llm.common import LOWER_BYTES, stored
 
 #: The token after the last word of a text; no word contains a line feed.
 END = b"\n"
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as compressed bytes, all lowest bytes first, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack_numbers`` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
@@ -32,7 +44,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``. A block has its ``words``, how often
     each occurs outside held-out texts (``counts``), all texts' word numbers in a row
-    (``tokens``) and per text its id, held-out mark and end in that row.
+    (``tokens``, packed) and per text its id, held-out mark and end in that row.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -48,7 +60,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                     "block": [uuid.uuid4().int >> 65],
                     "words": pa.array([list(words)], pa.list_(pa.binary())),
                     "counts": pa.array([counts], pa.list_(pa.int64())),
-                    "tokens": pa.array([row.tobytes()], pa.binary()),
+                    "tokens": pa.array([pack_numbers(row)], pa.binary()),
                     "doc_ids": pa.array([[i for i, _ in rows]]),
                     "held_out": pa.array([[h for _, h in rows]], pa.list_(pa.bool_())),
                     "ends": pa.array([ends], pa.list_(pa.int64())),
@@ -133,7 +145,7 @@ def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
         for batch in batches:
             for row in batch.to_pylist():
                 number = np.array([sent.value.get(w, -1) for w in row["words"]], np.int32)
-                tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"])
+                tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
                 before, held = previous_tokens(ends, len(tokens)), np.repeat(row["held_out"], np.diff(np.r_[0, ends]))
                 a, b = number[tokens[before]], number[tokens]
                 total += np.bincount((a * size + b)[(before >= 0) & (a >= 0) & (b >= 0) & ~held], minlength=size * size)
@@ -166,7 +178,7 @@ def _word_classes(blocks: DataFrame, core: list[bytes], of: np.ndarray, pairs: n
             for i in range(batch.num_rows):
                 words, row = batch["words"][i].values, {k: batch[k][i].as_py() for k in ("tokens", "ends", "held_out", "counts")}
                 own = np.fromiter((known.get(w.as_py(), -1) for w in words), np.int16, len(words))
-                tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"])
+                tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
                 # the last core word before each token, wherever it is in the text
                 at = np.where(own[tokens] >= 0, np.arange(len(tokens), dtype=np.int32), np.int32(-1))
                 last = np.full_like(at, -1)
@@ -215,7 +227,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
     spark = docs.sparkSession
     blocks = stored(token_blocks(docs), "token-blocks")
     # words too rare in a block to be near the core's frequencies stay out of the ranking
-    least = F.octet_length("tokens") / (4 * 50 * core_words)
+    least = F.element_at("ends", -1) / (50 * core_words)
     counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"), least.alias("least")).select("w.*", "least")
     counted = counted.where("counts > 0 and counts >= least")
     by_count = counted.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(core_words)
@@ -251,7 +263,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "n", "class")}
-                tokens, ends = np.frombuffer(row["tokens"], np.int32), np.array(row["ends"])
+                tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
                 n, own = np.zeros(tokens.max() + 1, np.int64), np.zeros(tokens.max() + 1, np.int16)
                 for out, got in ((n, np.frombuffer(row["n"] or b"", np.int64)), (own, np.frombuffer(row["class"] or b"", np.int16))):
                     out[: len(got)] = got[: len(out)]
