@@ -38,8 +38,6 @@ def run_load_daily_reports_partitioned(spark: SparkSession, data_dir: str) -> Da
 
 
 def run_resume_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load in two calls, the first stopped after one commit, to exercise the restart."""
-    out = fresh_dir(spark, "resume_report_load")
+    """Load all files into a fresh folder below the shared root."""
     t = Tables(spark, data_dir)
-    resume_report_load(spark, t.report_lines, t.state_registry, out, files_per_commit=16, max_commits=1)
-    return resume_report_load(spark, t.report_lines, t.state_registry, out, files_per_commit=16)
+    return resume_report_load(spark, t.report_lines, t.state_registry, fresh_dir(spark, "resume_report_load"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from countywise.functions.dates import date_from_parts, to_int
-from countywise.sources.report_lines import PARSED_COLUMNS, classify_lines, parsed_rows
+from countywise.sources.report_lines import PARSED_COLUMNS, parse_report_lines
 from countywise.sources.sinks import committed_subfolders
 from countywise.sources.tables import REPORT_COLUMNS
 
@@ -48,59 +48,31 @@ def read_partitioned_reports(spark: SparkSession, target_dir: str, schema: Struc
     return spark.read.schema(StructType(fields + parts)).parquet(target_dir).select(*REPORT_COLUMNS)
 
 
-def loaded_paths(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """Paths recorded as loaded: the ``path`` values inside committed load folders."""
+def _committed_load(spark: SparkSession, target_dir: str, schema: StructType) -> DataFrame:
+    """Everything in committed load folders: report rows (``part`` is "rows") and paths ("files")."""
+    schema = StructType([*schema.fields, StructField("part", StringType())])
     folders = [f for f in committed_subfolders(spark, target_dir) if f.rsplit("/", 1)[-1].startswith("commit=")]
     if not folders:
-        return None
-    return spark.read.parquet(*folders).select(*PARSED_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", target_dir).parquet(*folders).select(*schema.names)
 
 
-def resume_report_load(
-    spark: SparkSession,
-    lines: DataFrame,
-    registry: DataFrame,
-    target_dir: str,
-    files_per_commit: int = 256,
-    max_commits: int | None = None,
-) -> DataFrame:
-    """Load parsed rows file by file into ``target_dir`` so that a stopped load resumes.
-
-    Each commit writes the rows of a group of files into its own sub-folder; Spark adds
-    the completion marker only after all of that write's tasks commit, and the folder's
-    own ``path`` values are the record of which files are done, so rows and record land
-    in one commit. A restart reads the committed folders, skips their paths, and loads
-    the rest; a folder left without a marker by a stop is ignored and its files reload.
+def resume_report_load(spark: SparkSession, lines: DataFrame, registry: DataFrame, target_dir: str) -> DataFrame:
+    """Load the rows of files not loaded yet into ``target_dir``; return all loaded rows.
 
-    The pending files' lines are parsed once into a staging table below the target,
-    partitioned by commit group (a hash of the path, so no ordering of file names is
-    gathered in one place); each commit then reads only its own partition. A stop during
-    staging only costs the staging pass: the next call stages again in a fresh folder.
-    ``max_commits`` bounds how many groups one call loads.
+    A call is one write into a folder of its own: the parsed rows in one part, the paths of
+    all files it read in another, also of files without a row that loads. Spark marks the
+    folder complete after all tasks have committed, so rows and paths count together or not
+    at all. A stopped call leaves a folder without that mark; it is ignored and its files
+    load again. To keep progress during a very large load, call this with some files' lines
+    at a time.
     """
-    done = loaded_paths(spark, target_dir)
-    files = lines.select("path").distinct()
-    pending = files if done is None else files.join(done.select("path").distinct(), "path", "left_anti")
-    n_pending = pending.count()
-    if n_pending:
-        groups = max(1, -(-n_pending // files_per_commit))
-        staging = f"{target_dir.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        todo = classify_lines(lines.join(pending, "path", "left_semi"), registry)
-        (
-            parsed_rows(todo)
-            .withColumn("_group", F.pmod(F.xxhash64("path"), F.lit(groups)))
-            .write.partitionBy("_group")
-            .parquet(staging)
-        )
-        staged = spark.read.parquet(staging)
-        commits = 0
-        for g in range(groups):
-            if max_commits is not None and commits >= max_commits:
-                break
-            rows = staged.where(F.col("_group") == g).select(*PARSED_COLUMNS)
-            rows.write.mode("errorifexists").parquet(f"{target_dir.rstrip('/')}/commit={uuid.uuid4().hex}")
-            commits += 1
-    result = loaded_paths(spark, target_dir)
-    if result is None:
-        return parsed_rows(classify_lines(lines, registry)).limit(0)
-    return result
+    schema = parse_report_lines(lines, registry).schema
+    done = _committed_load(spark, target_dir, schema).where("part = 'files'").select("path")
+    pending = lines.select("path").distinct().join(done, "path", "left_anti")
+    if not pending.isEmpty():
+        rows = parse_report_lines(lines.join(done, "path", "left_anti"), registry).withColumn("part", F.lit("rows"))
+        files = pending.withColumn("part", F.lit("files"))
+        load = rows.unionByName(files, allowMissingColumns=True)
+        load.write.partitionBy("part").parquet(f"{target_dir.rstrip('/')}/commit={uuid.uuid4().hex}")
+    return _committed_load(spark, target_dir, schema).where("part = 'rows'").select(*PARSED_COLUMNS)

@@ -1,19 +1,22 @@
 """Writers for published results: snapshot tables, the run manifest, SQL databases.
 
-Storage is plain Parquet folders (one per table) or any JDBC database. A snapshot is
-complete when its folder holds Spark's ``_SUCCESS`` marker, which the writer adds only
-after every task's output is committed; readers trust the manifest, and the manifest
-gains a row only after that marker exists.
+Storage is plain Parquet folders (one per table) or any JDBC database. A snapshot gets its
+name only after all its rows are written; readers trust the manifest, and the manifest
+gains a row only after that.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+#: Empty file that marks a snapshot folder as written completely by ``write_snapshot``.
+PUBLISHED = "_PUBLISHED"
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("run_date", StringType(), False),
@@ -76,9 +79,20 @@ def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_snapshot(df: DataFrame, warehouse_dir: str, name: str) -> str:
-    """Write ``df`` as a new table folder; an existing folder of that name is refused."""
-    path = f"{warehouse_dir.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    """Write ``df`` as a new table folder; an existing folder of that name is refused.
+
+    The rows go to a folder of this call alone, which is renamed when complete, so a failed
+    write doesn't take the name.
+    """
+    spark, warehouse = df.sparkSession, warehouse_dir.rstrip("/")
+    path, draft = f"{warehouse}/{name}", f"{warehouse}/_drafts/{name}-{uuid.uuid4().hex}"
+    if path_exists(spark, path):
+        raise FileExistsError(f"a table folder {path} already exists")
+    df.write.parquet(draft)
+    fs, source = _fs(spark, draft)
+    if not fs.rename(source, _fs(spark, path)[1]):
+        raise OSError(f"could not rename {draft} to {path}")
+    fs.create(_fs(spark, f"{path}/{PUBLISHED}")[1]).close()
     return path
 
 
@@ -122,15 +136,15 @@ def publish_snapshot(
 
     Publishing the same ``run_at`` again writes nothing and adds no row. A snapshot that
     was written but never registered (the job stopped in between) is registered without
-    rewriting; a folder without the completion marker is refused, and a failed write
-    raises before the manifest is touched.
+    rewriting. Any other folder of that name is refused. A failed write raises before the
+    manifest is touched and can be tried again.
     """
     name = snapshot_name(prefix, run_at)
     path = f"{warehouse_dir.rstrip('/')}/{name}"
     manifest = read_manifest(spark, manifest_dir)
     if manifest.where(F.col("dbtable") == F.lit(name)).limit(1).count() > 0:
         return manifest
-    if not is_committed(spark, path):
+    if not path_exists(spark, f"{path}/{PUBLISHED}"):
         write_snapshot(df, warehouse_dir, name)
     return register_snapshot(spark, manifest_dir, name, run_at)
 

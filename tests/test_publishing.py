@@ -19,6 +19,7 @@ from countywise.sources.sinks import (
     run_stamp,
     snapshot_name,
     write_jdbc,
+    write_snapshot,
 )
 from tests.fixtures import crosswalk_df, population_df, reports_df
 
@@ -61,6 +62,18 @@ def test_failed_write_adds_no_manifest_row(spark, work, trends):
     with pytest.raises(Exception):
         publish_snapshot(spark, broken, warehouse, manifest_dir, RUN_AT, "trends")
     assert read_manifest(spark, manifest_dir).count() == 0
+    assert publish_snapshot(spark, trends, warehouse, manifest_dir, RUN_AT, "trends").count() == 1
+
+
+def test_unregistered_snapshot_is_registered_and_foreign_folder_refused(spark, work, trends):
+    manifest_dir, warehouse = f"{work}/manifest", f"{work}/warehouse"
+    write_snapshot(trends, warehouse, snapshot_name("trends", RUN_AT))
+    assert publish_snapshot(spark, trends.limit(0), warehouse, manifest_dir, RUN_AT, "trends").count() == 1
+    assert spark.read.parquet(f"{warehouse}/trends_20200412_0605").count() == 16
+    spark.range(3).write.parquet(f"{warehouse}/other_20200412_0605")
+    with pytest.raises(FileExistsError):
+        publish_snapshot(spark, trends, warehouse, manifest_dir, RUN_AT, "other")
+    assert read_manifest(spark, manifest_dir).count() == 1
 
 
 def test_registering_twice_adds_one_row(spark, work):

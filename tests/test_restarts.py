@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from countywise.plans.jurisdictions import all_county_trend_columns
 from countywise.plans.refresh import STORED_COLUMNS, refresh_trends
 from countywise.settings import shared_root
 from countywise.sources.loads import resume_report_load
 from countywise.sources.report_lines import parse_report_lines
+from countywise.sources.sinks import committed_subfolders
 from countywise.sources.tables import Tables
+from countywise.streaming.changelog import read_latest, write_batch
 
 
 def _rows(df, cols=None):
@@ -38,13 +42,49 @@ def test_refresh_ignores_an_uncommitted_version(spark, small_dir):
 def test_resumed_load_after_a_stopped_commit(spark, small_dir):
     t = Tables(spark, small_dir)
     target = f"{shared_root(spark)}/tests/resume-{uuid.uuid4().hex}"
-    resume_report_load(spark, t.report_lines, t.state_registry, target, files_per_commit=8, max_commits=2)
+    some = t.report_lines.where(F.crc32(F.col("path").cast("binary")) % 3 == 0)
+    assert 0 < resume_report_load(spark, some, t.state_registry, target).count()
     # a commit folder a stop left without its marker: its rows must not be counted
     parsed = parse_report_lines(t.report_lines, t.state_registry)
     partial = f"{target}/commit={uuid.uuid4().hex}"
     parsed.limit(50).write.parquet(partial)
     os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
-    final = resume_report_load(spark, t.report_lines, t.state_registry, target, files_per_commit=8)
+    final = resume_report_load(spark, t.report_lines, t.state_registry, target)
     assert _rows(final) == _rows(parsed)
-    again = resume_report_load(spark, t.report_lines, t.state_registry, target, files_per_commit=8)
+    again = resume_report_load(spark, t.report_lines, t.state_registry, target)
     assert again.count() == parsed.count()
+
+
+def test_files_without_a_loadable_row_are_read_once(spark, small_dir):
+    header = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered"
+    # file contents made up for the test
+    files = {
+        "drop-001/02-01-2020.csv": [header, "Barcor,Elsewhere,2020-02-01T10:00:00,n/a,0,0"],
+        "drop-001/02-02-2020.csv": [header],
+        "drop-001/02-03-2020.csv": [header, "Barcor,Elsewhere,2020-02-03T10:00:00,7,1,0"],
+    }
+    rows = [(path, i, line) for path, lines in files.items() for i, line in enumerate(lines, 1)]
+    registry = Tables(spark, small_dir).state_registry
+    target = f"{shared_root(spark)}/tests/resume-{uuid.uuid4().hex}"
+
+    def load(paths):
+        lines = spark.createDataFrame([r for r in rows if r[0] in paths], "path string, line_no int, line string")
+        return [(r.path, r.confirmed) for r in resume_report_load(spark, lines, registry, target).collect()]
+
+    assert load(list(files)[:1]) == []
+    for _ in range(3):
+        assert load(files) == [("drop-001/02-03-2020.csv", 7)]
+        assert len(committed_subfolders(spark, target)) == 2
+
+
+def test_replayed_batch_is_in_its_compaction(spark):
+    table = f"{shared_root(spark)}/tests/changelog-{uuid.uuid4().hex}"
+    write = write_batch(table, ["key"], compact_every=1)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "key string, value int")
+
+    write(batch(("a", 1)), 0)
+    write(batch(("a", 2)), 1)
+    write(batch(("a", 2), ("b", 5)), 1)
+    assert _rows(read_latest(spark, table, ["key"]), ["key", "value"]) == [("a", 2), ("b", 5)]
