@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from countywise.functions.names import with_folded_names
 from countywise.plans.jurisdictions import all_county_daily_totals
+from countywise.settings import fresh_dir
+from countywise.sources.sinks import is_committed
 from countywise.sources.tables import Tables
+from countywise.streaming.changelog import COMPACT_EVERY, read_latest, write_batch
 
 DAY_KEYS = ["admin2", "province_state", "report_date"]
 MEASURES = ["confirmed", "deaths", "recovered"]
@@ -54,9 +57,44 @@ def upsert_revisions(base: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def upsert_report_revisions(reports: DataFrame, revisions: DataFrame) -> DataFrame:
-    merged = upsert_revisions(all_county_daily_totals(reports), winning_revisions(applicable_revisions(revisions)))
-    return merged.select(*DAY_KEYS, *MEASURES, "revised", "revision_id")
+def start_corrected_totals(table_dir: str, base: DataFrame) -> None:
+    """Create the corrected totals table from daily totals, unless it exists.
+
+    A row keeps its reported measures beside the corrected ones, because a later correction
+    without a value for a measure brings back the reported one.
+    """
+    if not is_committed(base.sparkSession, f"{table_dir}/batch_id=0"):
+        reported = [F.col(m).alias(f"reported_{m}") for m in MEASURES]
+        unrevised = [F.lit(None).cast("timestamp_ntz").alias("revised_at"), F.lit(None).cast("long").alias("revision_id")]
+        write_batch(table_dir)(base.select(*DAY_KEYS, *MEASURES, *reported, *unrevised), 0)
+
+
+def merge_revisions(
+    table_dir: str, revisions: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Merge revisions into the corrected totals table as its batch ``batch_id`` (from 1).
+
+    Only days whose winning revision changes are written, and nothing stored is rewritten.
+    Merging a batch again, or its revisions under a later number, gives the same table.
+    """
+    winners = winning_revisions(applicable_revisions(revisions))
+    current = read_latest(revisions.sparkSession, table_dir, DAY_KEYS, upto=batch_id - 1, only=winners)
+    merged = winners.join(current.drop("batch_id"), DAY_KEYS, "left")
+    newer = F.struct("_w.revised_at", "_w.revision_id") > F.struct("revised_at", "revision_id")
+    changed = merged.where(F.col("revision_id").isNull() | newer).select(
+        *DAY_KEYS,
+        *[F.coalesce(f"_w.{m}", f"reported_{m}").alias(m) for m in MEASURES],
+        *[f"reported_{m}" for m in MEASURES],
+        F.col("_w.revised_at").cast("timestamp_ntz").alias("revised_at"),
+        "_w.revision_id",
+    )
+    write_batch(table_dir, DAY_KEYS, compact_every)(changed, batch_id)
+
+
+def read_corrected_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The corrected totals table: one row per jurisdiction and day."""
+    revised = F.col("revision_id").isNotNull().alias("revised")
+    return read_latest(spark, table_dir, DAY_KEYS).select(*DAY_KEYS, *MEASURES, revised, "revision_id")
 
 
 def revision_impact(reports: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -117,8 +155,12 @@ def run_revision_latency_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_upsert_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the corrected totals table in a fresh folder, merge all revisions, read it back."""
     t = Tables(spark, data_dir)
-    return upsert_report_revisions(t.daily_reports, t.report_revisions)
+    table_dir = fresh_dir(spark, "corrected_totals")
+    start_corrected_totals(table_dir, all_county_daily_totals(t.daily_reports))
+    merge_revisions(table_dir, t.report_revisions, batch_id=1)
+    return read_corrected_totals(spark, table_dir)
 
 
 def run_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:

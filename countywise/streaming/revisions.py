@@ -1,22 +1,16 @@
-"""Streaming upsert of report revisions into the corrected daily totals.
+"""Streaming upsert of report revisions into the corrected daily totals table.
 
-The winning revision per jurisdiction and day is a streaming ``max`` over
-(revised_at, revision_id): a revision that arrives after a later one cannot displace it,
-whatever the arrival order, and the state is one candidate per jurisdiction-day.
+Every micro-batch is merged into the stored table. A revision that arrives after a later
+one can't displace it, whatever the arrival order, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countywise.functions.names import canonical_name
-from countywise.plans.revisions import upsert_revisions
-from countywise.streaming.changelog import COMPACT_EVERY, read_latest, run_available
-
-DAY_KEYS = ["admin2", "province_state", "report_date"]
-MEASURES = ["confirmed", "deaths", "recovered"]
+from countywise.plans.revisions import merge_revisions, read_corrected_totals, start_corrected_totals
+from countywise.streaming.changelog import COMPACT_EVERY
 
 
 def revision_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -28,26 +22,6 @@ def revision_stream(spark: SparkSession, source_dir: str, schema: StructType, fi
     )
 
 
-def winner_updates(stream: DataFrame) -> DataFrame:
-    applicable = stream.where(
-        (F.col("country_region") == "US") & F.col("admin2").isNotNull() & F.col("province_state").isNotNull()
-    )
-    keyed = applicable.select(
-        canonical_name("admin2").alias("admin2"),
-        canonical_name("province_state").alias("province_state"),
-        "report_date",
-        "revised_at",
-        "revision_id",
-        *MEASURES,
-    )
-    return keyed.groupBy(*DAY_KEYS).agg(F.max(F.struct("revised_at", "revision_id", *MEASURES)).alias("_w"), F.count(F.lit(1)).alias("revisions"))
-
-
-def read_winners(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current winning revision per jurisdiction and day."""
-    return read_latest(spark, table_dir, DAY_KEYS).drop("batch_id")
-
-
 def stream_revision_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -56,14 +30,22 @@ def stream_revision_upsert(
     base: DataFrame,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Apply the revisions available now to ``base`` daily totals; restartable."""
-    table_dir = f"{work_dir}/winners"
-    run_available(
-        winner_updates(revision_stream(spark, source_dir, schema)),
-        f"{work_dir}/checkpoint",
-        table_dir,
-        DAY_KEYS,
-        compact_every,
+    """Merge the revisions available now into the corrected totals table; restartable.
+
+    The first call creates the table from the ``base`` daily totals; it is returned read back.
+    """
+    table_dir = f"{work_dir}/corrected"
+    start_corrected_totals(table_dir, base)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_revisions(table_dir, batch, batch_id + 1, compact_every)  # batch 0 holds the base
+
+    (
+        revision_stream(spark, source_dir, schema)
+        .writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    merged = upsert_revisions(base, read_winners(spark, table_dir))
-    return merged.select(*DAY_KEYS, *MEASURES, "revised", "revision_id")
+    return read_corrected_totals(spark, table_dir)

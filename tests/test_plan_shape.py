@@ -52,7 +52,12 @@ def test_report_scan_prunes_columns(spark, mid_dir):
 
 
 # runners that write tables while they are called, rather than only building a plan
-WRITING_RUNNERS = {"load_daily_reports_partitioned", "resume_report_load", "incremental_trends_refresh"}
+WRITING_RUNNERS = {
+    "load_daily_reports_partitioned",
+    "resume_report_load",
+    "incremental_trends_refresh",
+    "upsert_report_revisions",
+}
 
 
 def test_no_cross_joins_or_python_in_any_batch_job(spark, mid_dir):

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from countywise.plans.jurisdictions import all_county_daily_totals, all_county_trend_columns
-from countywise.plans.revisions import upsert_report_revisions
+from countywise.plans.revisions import applicable_revisions, merge_revisions, read_corrected_totals, upsert_revisions, winning_revisions
 from countywise.settings import shared_root
 from countywise.sources.tables import Tables
 from countywise.streaming import reports as rs
@@ -105,4 +105,9 @@ def test_stream_revision_upsert_equals_batch(spark, tables):
     _feed(revisions, "revised_at", feed, 3, CHUNKS)
     got = rv.stream_revision_upsert(spark, feed, work, revisions.schema, base, compact_every=3)
     cols = ["admin2", "province_state", "report_date", "confirmed", "deaths", "recovered", "revised", "revision_id"]
-    assert _rows(got, cols) == _rows(upsert_report_revisions(tables.daily_reports, revisions), cols)
+    expected = _rows(upsert_revisions(base, winning_revisions(applicable_revisions(revisions))), cols)
+    assert _rows(got, cols) == expected
+    # merging the same revisions once more finds nothing to change
+    merge_revisions(f"{work}/corrected", revisions, batch_id=1000)
+    assert spark.read.parquet(f"{work}/corrected/batch_id=1000").count() == 0
+    assert _rows(read_corrected_totals(spark, f"{work}/corrected"), cols) == expected
