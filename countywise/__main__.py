@@ -1,9 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
     spark-submit --py-files countywise.zip -m countywise regional_trends /data/reports /out/trends
+    python -m countywise publish_trend_snapshot /data/reports /warehouse
+    python -m countywise append_trends_sql /data/reports jdbc:mysql://host/database
     python -m countywise --list
 
-A job name ``x`` runs ``run_x(spark, data_dir)`` from the plan modules.
+A job name ``x`` runs ``run_x(spark, data_dir)`` from the plan modules. The two publishing
+jobs write to the place named last: a folder of snapshots with their manifest, or a database.
 """
 
 from __future__ import annotations
@@ -11,11 +14,19 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from countywise.plans import publishing
+
 PLAN_MODULES = [
     "analytics", "forecast", "jurisdictions", "loading", "manifest", "population", "quality",
     "refresh", "regional", "revisions",
 ]
 
+#: Jobs that write to a target of their own kind instead of returning a result.
+PUBLISHERS = {
+    "publish_trend_snapshot": publishing.publish_folder,
+    "append_trends_sql": publishing.append_folder,
+}
+
 
 def runners() -> dict:
     found = {}
@@ -31,19 +42,22 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="countywise", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("out_dir", nargs="?")
+    parser.add_argument("out_dir", nargs="?", help="folder for the result, or the target of a publishing job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--mode", default="errorifexists", help="write mode for the result")
     args = parser.parse_args(argv)
     jobs = runners()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        print("\n".join(sorted([*jobs, *PUBLISHERS])))
         return
-    if args.job not in jobs or not args.data_dir or not args.out_dir:
+    if args.job not in {*jobs, *PUBLISHERS} or not args.data_dir or not args.out_dir:
         parser.error(f"usage: countywise JOB DATA_DIR OUT_DIR (jobs: --list); got {args.job!r}")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"countywise-{args.job}").getOrCreate()
+    if args.job in PUBLISHERS:
+        PUBLISHERS[args.job](spark, args.data_dir, args.out_dir)
+        return
     jobs[args.job](spark, args.data_dir).write.mode(args.mode).parquet(args.out_dir)
 
 

@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from countywise.__main__ import main
 from countywise.plans.population import entity_denominators
-from countywise.plans.regional import regional_trends
+from countywise.plans.regional import regional_trends, run_regional_trends
 from countywise.settings import shared_root
 from countywise.sources.sinks import (
     publish_snapshot,
@@ -76,6 +77,12 @@ def test_unregistered_snapshot_is_registered_and_foreign_folder_refused(spark, w
     assert read_manifest(spark, manifest_dir).count() == 1
 
 
+def test_command_line_publishes_a_folder(spark, work, small_dir):
+    main(["publish_trend_snapshot", small_dir, work])
+    (run,) = read_manifest(spark, f"{work}/run_manifest").collect()
+    assert spark.read.parquet(f"{work}/{run.dbtable}").count() == run_regional_trends(spark, small_dir).count() > 0
+
+
 def test_registering_twice_adds_one_row(spark, work):
     manifest_dir = f"{work}/manifest"
     register_snapshot(spark, manifest_dir, "trends_20200412_0605", RUN_AT)
