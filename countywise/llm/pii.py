@@ -57,6 +57,7 @@ KINDS = (
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 CONTEXT_CHARS = 40
+PART_SPANS = 256
 
 
 def digits(text: Column) -> Column:
@@ -104,26 +105,40 @@ def confirmed(kind: str, match: Column) -> Column:
 SPAN = "array<struct<kind:string,start:int,end:int,text:string,score:double>>"
 
 
+def totals_before(numbers: Column) -> Column:
+    """The sum of all numbers before each element of an array.
+
+    Totals are gathered in parts: adding to an array copies it, and long texts hold many.
+    """
+
+    def running(values: Column, first: Column) -> Column:
+        every = F.aggregate(values, F.array(first), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+        return F.slice(every, F.lit(1), F.size(values))
+
+    def in_parts(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(PART_SPANS))
+        return F.transform(starts, lambda at: F.slice(numbers, at, F.lit(PART_SPANS)))
+
+    def joined(parts: Column) -> Column:
+        sums = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, x: total + x))
+        return F.flatten(F.zip_with(parts, running(sums, F.lit(0)), running))
+
+    # each array is bound to a variable, so that it is made once and not once per part
+    return F.transform(F.transform(F.array(numbers), in_parts), joined)[0]
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """All confirmed spans of one kind, leftmost first and not overlapping."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
-    nothing = F.array().cast("array<struct<start:int,end:int,text:string>>")
+    before = totals_before(F.zip_with(gaps, found, lambda gap, match: F.char_length(gap) + F.char_length(match)))
 
-    def place(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
+    def place(piece: Column) -> Column:
+        start = piece["before"] + F.char_length(piece["gap"])
         end = start + F.char_length(piece["match"])
-        return F.struct(
-            end.alias("at"),
-            F.concat(state["all"], F.array(F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("text")))).alias("all"),
-        )
-
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), found.alias("match")),
-        F.struct(F.lit(0).alias("at"), nothing.alias("all")),
-        place,
-        lambda state: state["all"],
-    )
+        return F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("text"))
+
+    placed = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("match"), before.alias("before")), place)
     kept = F.filter(placed, lambda s: confirmed(kind.name, s["text"]))
 
     def scored(s: Column) -> Column:
