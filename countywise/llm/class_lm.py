@@ -136,6 +136,28 @@ def exchange_classes(pairs: np.ndarray, classes: int, passes: int = 12) -> np.nd
     return of
 
 
+def most_frequent_words(blocks: DataFrame, n: int) -> list[bytes]:
+    """The ``n`` most frequent words outside held-out texts; ties go by the words' bytes.
+
+    Somewhere a word is at least as frequent as in all blocks together. Counting the words
+    frequent in a block bounds the count of the n-th from below, and only words that reach
+    that share in some block are shuffled for the exact count.
+    """
+    tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, x: total + x)
+    rows = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"), tokens.alias("of"))
+    counted = rows.select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"), "of").where("count > 0")
+
+    def top(words: DataFrame) -> DataFrame:
+        return words.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(n)
+
+    bound = top(counted.where(F.col("count") * 50 * n >= F.col("of"))).agg(F.min("count"), F.count(F.lit(1))).first()
+    least = bound[0] if bound[1] == n else 0
+    total = blocks.agg(F.sum(tokens)).first()[0] or 0
+    reached = F.col("count").cast("decimal(38,0)") * total >= F.col("of").cast("decimal(38,0)") * least
+    candidates = stored(counted.where(reached).select("word").distinct(), "frequent-words")
+    return [bytes(r["word"]) for r in top(counted.join(candidates, "word", "left_semi")).collect()]
+
+
 def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
     """How often each core word follows each other one outside held-out texts."""
     size, sent = len(core), blocks.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(core)})
@@ -164,8 +186,9 @@ def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
 def _word_classes(blocks: DataFrame, core: list[bytes], of: np.ndarray, pairs: np.ndarray, classes: int) -> DataFrame:
     """Every word with its count and class.
 
-    Words outside the core make one exchange move: to the class that best explains the core
-    words before their occurrences, as counted in the block where they are most frequent.
+    Words outside the core make one exchange move: in each block to the class that best
+    explains the core words before their occurrences there. The class with the most
+    occurrences behind it wins; of equals, the larger number.
     """
     one_hot = np.eye(classes)[of]
     table = one_hot.T @ pairs @ one_hot + 0.1
@@ -205,9 +228,8 @@ def _word_classes(blocks: DataFrame, core: list[bytes], of: np.ndarray, pairs: n
                     )
 
     found = blocks.select("words", "tokens", "ends", "held_out", "counts").mapInArrow(place, "word binary, n long, class int")
-    return found.groupBy("word").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "class"))["class"].alias("class")
-    )
+    votes = found.groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return votes.groupBy("word").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class"))["class"].alias("class"))
 
 
 def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prior: float = 10.0) -> DataFrame:
@@ -226,12 +248,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
     """
     spark = docs.sparkSession
     blocks = stored(token_blocks(docs), "token-blocks")
-    # words too rare in a block to be near the core's frequencies stay out of the ranking
-    least = F.element_at("ends", -1) / (50 * core_words)
-    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"), least.alias("least")).select("w.*", "least")
-    counted = counted.where("counts > 0 and counts >= least")
-    by_count = counted.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(core_words)
-    core = [bytes(r["words"]) for r in by_count.collect()]
+    core = most_frequent_words(blocks, core_words)
     classes = max(1, min(classes, len(core)))
     pairs = _core_pairs(blocks, core) if core else np.zeros((0, 0))
     of = exchange_classes(pairs, classes) if core else np.zeros(0, int)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from countywise.llm import class_lm, exact_dedup, line_dedup, mixing, packing, pii, simhash, topk, toxicity, warc
+from countywise.llm.common import stored
 
 BLANK = " \t\n\x0b\x0c\r"
 FOOTER = "All rights reserved by the makers"
@@ -201,3 +203,24 @@ def test_personal_data_spans(spark):
     assert got[2] == [] and got[3] == []
     spans = pii.find_personal_data(docs).where("doc_id = 1").first().spans
     assert all(text[s.start : s.end] == s.text and 0 < s.score <= 1 for s in spans)
+
+
+def test_personal_data_in_texts_with_many_numbers(spark):
+    numbers = "x".join(str(i) for i in range(30_000))  # a made-up table with a card number at its end
+    text = f"é {numbers}; 4012888888881881"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    (span,) = pii.find_personal_data(docs).first().spans
+    assert (span.kind, text[span.start : span.end], span.end) == ("card", "4012888888881881", len(text))
+    rows = spark.createDataFrame([(list(range(n)),) for n in (0, 1, 255, 256, 257, 600)], "n array<int>")
+    assert all(r.t == [sum(r.n[:i]) for i in r.n] for r in rows.select("n", pii.totals_before(F.col("n")).alias("t")).collect())
+
+
+def test_core_words_are_the_most_frequent_of_all_blocks(spark, monkeypatch):
+    pick = random.Random(4)  # made-up texts, each with favourites of its own
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7)) * (1 + i % 3) % 500}" for _ in range(300)) for i in range(40)]
+    monkeypatch.setattr(class_lm, "BLOCK_TOKENS", 600)
+    docs = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    counts = Counter(w.encode() for i, t in enumerate(texts) if i % 4 for w in [*t.split(), "\n"])
+    blocks = stored(class_lm.token_blocks(docs), "test-blocks")
+    for n in (5, 60, 10_000):
+        assert class_lm.most_frequent_words(blocks, n) == sorted(counts, key=lambda w: (-counts[w], w))[:n]
