@@ -144,8 +144,9 @@ def most_frequent_words(blocks: DataFrame, n: int) -> list[bytes]:
     that share in some block are shuffled for the exact count.
     """
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, x: total + x)
-    rows = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"), tokens.alias("of"))
-    counted = rows.select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"), "of").where("count > 0")
+    # totals come first: beside an explode, each row would carry the array that they are made of
+    rows = blocks.select(F.arrays_zip("words", "counts").alias("all"), tokens.alias("of"))
+    counted = rows.select(F.explode("all").alias("w"), "of").select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"), "of").where("count > 0")
 
     def top(words: DataFrame) -> DataFrame:
         return words.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(n)
