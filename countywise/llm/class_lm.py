@@ -137,26 +137,10 @@ def exchange_classes(pairs: np.ndarray, classes: int, passes: int = 12) -> np.nd
 
 
 def most_frequent_words(blocks: DataFrame, n: int) -> list[bytes]:
-    """The ``n`` most frequent words outside held-out texts; ties go by the words' bytes.
-
-    Somewhere a word is at least as frequent as in all blocks together. Counting the words
-    frequent in a block bounds the count of the n-th from below, and only words that reach
-    that share in some block are shuffled for the exact count.
-    """
-    tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, x: total + x)
-    # totals come first: beside an explode, each row would carry the array that they are made of
-    rows = blocks.select(F.arrays_zip("words", "counts").alias("all"), tokens.alias("of"))
-    counted = rows.select(F.explode("all").alias("w"), "of").select(F.col("w.words").alias("word"), F.col("w.counts").alias("count"), "of").where("count > 0")
-
-    def top(words: DataFrame) -> DataFrame:
-        return words.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(n)
-
-    bound = top(counted.where(F.col("count") * 50 * n >= F.col("of"))).agg(F.min("count"), F.count(F.lit(1))).first()
-    least = bound[0] if bound[1] == n else 0
-    total = blocks.agg(F.sum(tokens)).first()[0] or 0
-    reached = F.col("count").cast("decimal(38,0)") * total >= F.col("of").cast("decimal(38,0)") * least
-    candidates = stored(counted.where(reached).select("word").distinct(), "frequent-words")
-    return [bytes(r["word"]) for r in top(counted.join(candidates, "word", "left_semi")).collect()]
+    """The ``n`` most frequent words outside held-out texts; ties go by the words' bytes."""
+    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.*").where("counts > 0")
+    best = counted.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(n)
+    return [bytes(r["words"]) for r in best.collect()]
 
 
 def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
