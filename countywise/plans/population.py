@@ -25,6 +25,32 @@ def population_grand_total(population: DataFrame) -> DataFrame:
     return grand_total(population, ["census2010pop", "popestimate2018", "popestimate2019"], "lines")
 
 
+def entity_rule_preview(
+    population: DataFrame, crosswalk: DataFrame, rules: tuple[NameRule, ...] = CAPITAL_AREA_RULES
+) -> DataFrame:
+    """The population lines each rule selects and their report names, to review a rule change.
+
+    One row per needle, parent and line; a needle that selects nothing has one row with
+    status 'no_lines'. 'unmapped' and 'ambiguous' lines would stop a publishing run.
+    """
+    pairs = sorted({(needle, rule.parent) for rule in rules for needle in rule.needles})
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("needle"), F.lit(p).alias("parent")) for n, p in pairs]))
+    named = F.lower(F.trim("ctyname")).alias("_name")
+    names = crosswalk.where("admin2 is not null").groupBy("stname", named)
+    names = names.agg(F.sort_array(F.collect_set("admin2")).alias("report_names"))
+    lines = filter_scoped_names(population, "ctyname", "stname", rules).distinct().withColumn("_name", named)
+    lines = lines.join(names, ["stname", "_name"], "left").select(each.alias("_rule"), "*")
+    picked = lines.where((F.col("stname") == F.col("_rule.parent")) & F.lower("ctyname").contains(F.col("_rule.needle")))
+    wanted = population.sparkSession.range(1).select(each.alias("r")).select("r.*")
+    picked = picked.select("_rule.*", "geo_id", "sumlev", "ctyname", F.col("popestimate2019").alias("population"), "report_names", F.lit(True).alias("_line"))
+    found = F.coalesce(F.size("report_names"), F.lit(0))
+    status = F.when(F.col("_line").isNull(), "no_lines").when(F.col("report_names").isNull(), "unmapped").when(found == 1, "mapped").otherwise("ambiguous")
+    return wanted.join(picked, ["needle", "parent"], "left").select(
+        "needle", "parent", "geo_id", "sumlev", "ctyname", "population",
+        F.coalesce("report_names", F.array().cast("array<string>")).alias("report_names"), status.alias("status"),
+    )
+
+
 def unit_report_names(crosswalk: DataFrame) -> DataFrame:
     """Per crosswalk unit (geo_id): its report name when it has exactly one, else nothing."""
     return (
@@ -192,3 +218,8 @@ def run_crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_scoped_name_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = Tables(spark, data_dir).county_population
     return filter_scoped_names(pop, "ctyname", "stname", CAPITAL_AREA_RULES)
+
+
+def run_entity_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return entity_rule_preview(t.county_population, t.county_crosswalk)
