@@ -12,6 +12,7 @@ its distinct words, and later passes work on arrays.
 from __future__ import annotations
 
 import uuid
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ from countywise.llm.common import LOWER_BYTES, stored
 #: The token after the last word of a text; no word contains a line feed.
 END = b"\n"
 BLOCK_TOKENS = 1_000_000
+#: Words of blocks that one row of the vocabulary holds, about; small inputs have MIN_PARTS rows.
+PART_WORDS = 1_000_000
+MIN_PARTS = 64
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -168,53 +172,200 @@ def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def _word_classes(blocks: DataFrame, core: list[bytes], of: np.ndarray, pairs: np.ndarray, classes: int) -> DataFrame:
-    """Every word with its count and class.
+def _parts_of_words(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's word numbers ordered by the part their word belongs to, and where each part starts."""
+    part = np.fromiter((zlib.crc32(w) % parts for w in words.to_pylist()), np.int32, len(words))
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
 
-    Words outside the core make one exchange move: in each block to the class that best
-    explains the core words before their occurrences there. The class with the most
-    occurrences behind it wins; of equals, the larger number.
+
+def word_parts(blocks: DataFrame, parts: int) -> DataFrame:
+    """The words of all blocks, each once, dealt over ``parts`` rows by a hash.
+
+    A row has its ``words`` with their ``counts`` outside held-out texts. ``blocks`` lists
+    the blocks that have words of this part, ``sizes`` how many, and ``ids`` (packed) which.
     """
-    one_hot = np.eye(classes)[of]
-    table = one_hot.T @ pairs @ one_hot + 0.1
-    log_next = np.log(table / table.sum(axis=1, keepdims=True)) - np.log(table.sum(axis=0) / table.sum())
-    sent = blocks.sparkSession.sparkContext.broadcast(({w: int(c) for w, c in zip(core, of)}, log_next.astype(np.float32)))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gains = sent.value
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                words, row = batch["words"][i].values, {k: batch[k][i].as_py() for k in ("tokens", "ends", "held_out", "counts")}
-                own = np.fromiter((known.get(w.as_py(), -1) for w in words), np.int16, len(words))
-                tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
-                # the last core word before each token, wherever it is in the text
-                at = np.where(own[tokens] >= 0, np.arange(len(tokens), dtype=np.int32), np.int32(-1))
-                last = np.full_like(at, -1)
-                last[1:] = np.maximum.accumulate(at)[:-1]
-                start = np.repeat(np.r_[0, ends[:-1]].astype(np.int32), np.diff(np.r_[0, ends]))
-                use = (last >= start) & ~np.repeat(row["held_out"], np.diff(np.r_[0, ends])) & (own[tokens] < 0)
-                word, context = tokens[use], own[tokens[last[use]]]
-                order = np.argsort(word, kind="stable")
-                word, context = word[order], context[order]
-                del at, last, start, use, order
-                best = own.copy()
-                for a in range(0, len(words), 1 << 15):
-                    b = min(len(words), a + (1 << 15))
-                    i0, i1 = np.searchsorted(word, [a, b])
-                    seen = np.bincount((word[i0:i1] - a) * classes + context[i0:i1].astype(np.int32), minlength=(b - a) * classes)
-                    choice = np.argmax(seen.reshape(-1, classes).astype(np.float32) @ gains, axis=1)
-                    best[a:b] = np.where(own[a:b] >= 0, own[a:b], choice)
-                counts = np.array(row["counts"])
-                kept = np.flatnonzero(counts)
-                for a in range(0, len(kept), 1 << 16):
-                    part = kept[a : a + (1 << 16)]
+                order, starts = _parts_of_words(batch["words"][i].values, parts)
+                used = np.flatnonzero(np.diff(starts))
+                bounds = pa.array(np.r_[0, starts[used + 1]], pa.int32())
+                own = [pa.ListArray.from_arrays(bounds, batch[c][i].values.take(pa.array(order))) for c in ("words", "counts")]
+                block = pa.array(np.full(len(used), batch["block"][i].as_py()))
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), block, *own], ["part", "block", "words", "counts"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        lists = table["words"].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        ids, counts = coded.indices.to_numpy().astype(np.int32), np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(counts, ids, table["counts"].combine_chunks().flatten().to_numpy())
+        row = {"words": coded.dictionary, "counts": pa.array(counts), "blocks": table["block"].combine_chunks(), "sizes": lists.value_lengths()}
+        lists_of_one = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()}
+        return pa.table({"part": table["part"][:1], **lists_of_one, "ids": pa.array([pack_numbers(ids)], pa.binary())})
+
+    pieces = blocks.select("block", "words", "counts").mapInArrow(split, "part int, block long, words array<binary>, counts array<long>")
+    return pieces.groupBy("part").applyInArrow(
+        merge, "part int, words array<binary>, counts array<long>, blocks array<long>, sizes array<int>, ids binary"
+    )
+
+
+def _send_classes(words: DataFrame, with_counts: bool = False) -> DataFrame:
+    """What each block is told about its words: per part their ids there, classes and, if asked for, counts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, own = unpack_numbers(batch["ids"][i].as_py()), np.frombuffer(batch["classes"][i].as_py(), np.uint8)
+                counts = batch["counts"][i].values.to_numpy() if with_counts else None
+                pieces = np.split(ids, np.cumsum(batch["sizes"][i].values.to_numpy())[:-1])
+                for at in range(0, len(pieces), 256):
+                    some = pieces[at : at + 256]
                     yield pa.RecordBatch.from_pydict(
-                        {"word": words.take(pa.array(part)), "n": counts[part], "class": best[part].astype(np.int32)}
+                        {
+                            "block": batch["blocks"][i].values[at : at + 256],
+                            "part": pa.array(np.full(len(some), batch["part"][i].as_py()), pa.int32()),
+                            "ids": pa.array([b"" if with_counts else x.tobytes() for x in some], pa.binary()),
+                            "classes": pa.array([own[x].tobytes() for x in some], pa.binary()),
+                            "counts": pa.array([counts[x].tobytes() if with_counts else b"" for x in some], pa.binary()),
+                        }
                     )
 
-    found = blocks.select("words", "tokens", "ends", "held_out", "counts").mapInArrow(place, "word binary, n long, class int")
-    votes = found.groupBy("word", "class").agg(F.sum("n").alias("n"))
-    return votes.groupBy("word").agg(F.sum("n").alias("n"), F.max(F.struct("n", "class"))["class"].alias("class"))
+    columns = ["part", "blocks", "sizes", "ids", "classes", *(["counts"] if with_counts else [])]
+    told = words.select(*columns).mapInArrow(send, "block long, part int, ids binary, classes binary, counts binary")
+    return told.groupBy("block").agg(F.collect_list(F.struct("part", "ids", "classes", "counts")).alias("told"))
+
+
+def neighbour_counts(blocks: DataFrame, words: DataFrame, parts: int, classes: int) -> DataFrame:
+    """How often each word has each class after and before it, summed over all blocks.
+
+    ``words`` are the rows of ``word_parts`` with ``classes``, a byte per word; the number
+    ``classes`` stands for none yet. Returns per part ``keys``, the word's id times 2 ``classes`` plus the
+    class after it, or plus ``classes`` and the class before it, and their counts ``n``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "held_out", "told")}
+                order, starts = _parts_of_words(batch["words"][i].values, parts)
+                own, rank, ids = np.zeros(len(order), np.int64), np.empty(len(order), np.int64), np.zeros(len(order), np.int64)
+                rank[order] = np.arange(len(order))
+                for m in row["told"]:
+                    here = slice(starts[m["part"]], starts[m["part"] + 1])
+                    own[order[here]], ids[here] = np.frombuffer(m["classes"], np.uint8), np.frombuffer(m["ids"], np.int32)
+                tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
+                before = previous_tokens(ends, len(tokens))
+                use = (before >= 0) & ~np.repeat(row["held_out"], np.diff(np.r_[0, ends]))
+                first, second = tokens[before[use]], tokens[use]
+                after = (rank[first] * 2 * classes + own[second])[own[second] < classes]
+                keys = np.r_[after, (rank[second] * 2 * classes + classes + own[first])[own[first] < classes]]
+                keys.sort()
+                new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+                n, keys = np.diff(np.r_[new, len(keys)]).astype(np.int32), keys[new]
+                bounds = np.searchsorted(keys, starts * 2 * classes)
+                keys = ids[keys // (2 * classes)] * 2 * classes + keys % (2 * classes)
+                used = np.flatnonzero(np.diff(bounds))
+                ranges = [slice(bounds[p], bounds[p + 1]) for p in used]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "part": pa.array(used, pa.int32()),
+                        "keys": pa.array([zstandard.compress(keys[r].tobytes(), 1) for r in ranges], pa.binary()),
+                        "n": pa.array([pack_numbers(n[r]) for r in ranges], pa.binary()),
+                    }
+                )
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(zstandard.decompress(k), np.int64) for k in table["keys"].to_pylist()])
+        keys, at = np.unique(keys, return_inverse=True)
+        n = np.zeros(len(keys), np.int64)
+        np.add.at(n, at, np.concatenate([unpack_numbers(x) for x in table["n"].to_pylist()]))
+        return pa.table({"part": table["part"][:1], **{k: pa.array([zstandard.compress(v.tobytes(), 1)], pa.binary()) for k, v in (("keys", keys), ("n", n))}})
+
+    found = blocks.join(_send_classes(words), "block").select("words", "tokens", "ends", "held_out", "told")
+    return found.mapInArrow(count, "part int, keys binary, n binary").groupBy("part").applyInArrow(add, "part int, keys binary, n binary")
+
+
+def _unpack_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(zstandard.decompress(x), np.int64) if (x := batch[k][i].as_py()) else np.zeros(0, np.int64) for k in ("keys", "n"))
+
+
+def _class_table(counted: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other one, from the counts of words that have a class."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((classes + 1) * classes, np.int64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (keys, n), own = _unpack_counts(batch, i), np.frombuffer(batch["classes"][i].as_py(), np.uint8).astype(np.int64)
+                after = keys % (2 * classes) < classes
+                np.add.at(table, own[keys[after] // (2 * classes)] * classes + keys[after] % (2 * classes), n[after])
+        pair = np.flatnonzero(table[: classes * classes])
+        yield pa.RecordBatch.from_pydict({"pair": pair, "n": table[pair]})
+
+    out = np.zeros(classes * classes)
+    for r in counted.select("keys", "n", "classes").mapInArrow(add, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        out[r["pair"]] = r["n"]
+    return out.reshape(classes, classes)
+
+
+def class_likelihood(table: np.ndarray) -> float:
+    """The log-likelihood of class bigrams, without the part that no choice of classes changes."""
+    return float(sum(sign * (x * np.log(np.maximum(x, 1))).sum() for sign, x in ((1, table), (-1, table.sum(axis=0)), (-1, table.sum(axis=1)))))
+
+
+def _best_classes(counted: DataFrame, table: np.ndarray, classes: int) -> DataFrame:
+    """Each word's most likely class given all classes counted after and before it."""
+    table = table + 0.1
+    gain = np.log(table / table.sum(axis=1, keepdims=True) / table.sum(axis=0))
+    sent = counted.sparkSession.sparkContext.broadcast(np.vstack([gain.T, gain]))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (keys, n), old = _unpack_counts(batch, i), np.frombuffer(batch["classes"][i].as_py(), np.uint8)
+                # without neighbours that have a class, a new word starts anywhere and moves in the next pass
+                best = np.where(old < classes, old, np.arange(len(old)) % classes).astype(np.uint8)
+                for a in range(0, len(old), 1 << 14):
+                    b = min(len(old), a + (1 << 14))
+                    i0, i1 = np.searchsorted(keys, [a * 2 * classes, b * 2 * classes])
+                    seen = np.bincount(keys[i0:i1] - a * 2 * classes, n[i0:i1], (b - a) * 2 * classes).reshape(b - a, -1)
+                    best[a:b] = np.where(seen.any(axis=1), np.argmax(seen @ sent.value, axis=1), best[a:b])
+                yield pa.RecordBatch.from_pydict({"part": batch["part"][i : i + 1], "classes": pa.array([best.tobytes()], pa.binary())})
+
+    return counted.select("part", "keys", "n", "classes").mapInArrow(choose, "part int, classes binary")
+
+
+def cluster_words(blocks: DataFrame, words: DataFrame, core: dict[bytes, int], parts: int, classes: int, least_rise: float = 1e-3) -> DataFrame:
+    """``words`` (rows of ``word_parts``) with the class of every word, a byte each, as ``classes``.
+
+    The words in ``core`` start in the classes given. Then all words, these included, move
+    to the class that best explains the classes after and before them in the whole corpus,
+    again and again until the likelihood rises by less than ``least_rise`` per token.
+    """
+    sent = blocks.sparkSession.sparkContext.broadcast(core)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [bytes(sent.value.get(w, classes) for w in row) for row in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"part": batch["part"], "classes": pa.array(own, pa.binary())})
+
+    placed = stored(words.select("part", "words").mapInArrow(start, "part int, classes binary"), "word-classes")
+    best, kept = None, placed
+    while True:
+        counts = stored(neighbour_counts(blocks, words.join(placed, "part"), parts, classes), "neighbour-counts")
+        counted = placed.join(counts, "part", "left")
+        table = _class_table(counted, classes)
+        if placed is not kept or best is not None:
+            reached = class_likelihood(table)
+            if best is not None and reached <= best:
+                break
+            kept, rise, best = placed, np.inf if best is None else reached - best, reached
+            if rise < least_rise * table.sum():
+                break
+        placed = stored(_best_classes(counted, table, classes), "word-classes")
+    return words.join(kept, "part")
 
 
 def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prior: float = 10.0) -> DataFrame:
@@ -228,47 +379,49 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
     The model gives a known word P(its class | class of the last known word) times P(word |
     class), and the event of an unknown word the share of words seen once in training.
     Transitions lean on the classes' own frequencies with the weight of ``prior``
-    observations. All words get a class; ``core_words`` bounds only how many of them are
-    exchanged repeatedly. With nothing to learn from, every word is unknown.
+    observations. Classes come from all words' neighbours in the whole corpus; the exchange
+    of the ``core_words`` most frequent ones only gives them a start. With nothing to learn from, every word is unknown.
     """
     spark = docs.sparkSession
     blocks = stored(token_blocks(docs), "token-blocks")
-    core = most_frequent_words(blocks, core_words)
+    parts = max(MIN_PARTS, (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // PART_WORDS)
+    words = stored(word_parts(blocks, parts), "word-parts")
+    core = most_frequent_words(words, core_words)
     classes = max(1, min(classes, len(core)))
-    pairs = _core_pairs(blocks, core) if core else np.zeros((0, 0))
-    of = exchange_classes(pairs, classes) if core else np.zeros(0, int)
-    words = stored(_word_classes(blocks, core, of, pairs, classes), "word-classes")
+    of = exchange_classes(_core_pairs(blocks, core), classes) if core else []
+    words = cluster_words(blocks, words, {w: int(c) for w, c in zip(core, of)}, parts, classes)
 
-    by_class = words.groupBy("class").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"), F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("once")
-    )
-    sizes = {r["class"]: r for r in by_class.collect()}
+    def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, counts in zip(batch["classes"], batch["counts"]):
+                n = counts.values.to_numpy()
+                own = np.frombuffer(own.as_py(), np.uint8)[n > 0]
+                n = n[n > 0]
+                size = np.zeros(classes, np.int64)
+                np.add.at(size, own, n)
+                yield pa.RecordBatch.from_pydict(
+                    {"class": np.arange(classes), "n": size, "words": np.bincount(own, minlength=classes), "once": np.bincount(own[n == 1], minlength=classes)}
+                )
+
+    by_class = words.select("classes", "counts").mapInArrow(class_sizes, "class long, n long, words long, once long")
+    sizes = {r["class"]: r for r in by_class.groupBy("class").agg(*[F.sum(c).alias(c) for c in ("n", "words", "once")]).collect()}
     total, vocabulary, once = (sum(r[k] for r in sizes.values()) for k in ("n", "words", "once"))
     unknown = (once + 1) / (total + 2) if total else 1.0
     class_n = np.array([sizes[c]["n"] if c in sizes else 0 for c in range(classes)], float)
-
-    # each block's words meet the model's, and return as arrays in the block's order
-    own_words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    met = own_words.join(words, "word").select("block", "at", "n", "class")
-
-    def gather(table: pa.Table) -> pa.Table:
-        at = table["at"].to_numpy()
-        n, own = np.zeros(at.max() + 1, np.int64), np.zeros(at.max() + 1, np.int16)
-        n[at], own[at] = table["n"].to_numpy(), table["class"].to_numpy()
-        return pa.table({"block": table["block"][:1], "n": pa.array([n.tobytes()], pa.binary()), "class": pa.array([own.tobytes()], pa.binary())})
-
-    known = met.groupBy("block").applyInArrow(gather, "block long, n binary, class binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: its known tokens' classes in a row, and the parts of its score without transitions."""
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "n", "class")}
+                row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "told")}
                 tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
-                n, own = np.zeros(tokens.max() + 1, np.int64), np.zeros(tokens.max() + 1, np.int16)
-                for out, got in ((n, np.frombuffer(row["n"] or b"", np.int64)), (own, np.frombuffer(row["class"] or b"", np.int16))):
-                    out[: len(got)] = got[: len(out)]
+                order, by_part = _parts_of_words(batch["words"][i].values, parts)
+                n, own = np.zeros(len(order), np.int64), np.zeros(len(order), np.int16)
+                for m in row["told"]:
+                    here = order[by_part[m["part"]] : by_part[m["part"] + 1]]
+                    n[here], own[here] = np.frombuffer(m["counts"], np.int64), np.frombuffer(m["classes"], np.uint8)
+                own[n == 0] = 0
                 seen = n > 0
                 base = np.log10((n + 1) / (total + vocabulary + 1))
                 within = np.where(seen, np.log10(np.maximum(n, 1) / np.maximum(class_n[own], 1)) + np.log10(max(1 - unknown, 1e-300)), np.log10(unknown))
@@ -288,8 +441,8 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
                 )
 
     texts = stored(
-        blocks.select("block", "tokens", "ends", "held_out", "doc_ids")
-        .join(known, "block", "left")
+        blocks.select("block", "words", "tokens", "ends", "held_out", "doc_ids")
+        .join(_send_classes(words, with_counts=True), "block")
         .mapInArrow(
             sequences,
             f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, within double, classes binary",

@@ -224,3 +224,17 @@ def test_core_words_are_the_most_frequent_of_all_blocks(spark, monkeypatch):
     blocks = stored(class_lm.token_blocks(docs), "test-blocks")
     for n in (5, 60, 10_000):
         assert class_lm.most_frequent_words(blocks, n) == sorted(counts, key=lambda w: (-counts[w], w))[:n]
+
+
+def test_rare_words_get_classes_from_neighbours_in_all_blocks(spark, monkeypatch):
+    pick = random.Random(5)  # made-up language: a verb follows "the" or "a" equally, so only the next word tells its kind
+    kinds = {f"{i}{kind}": ends for kind, ends in (("x", ("up", "down")), ("y", ("red", "blue"))) for i in range(30)}
+    texts = [f"{pick.choice(['the', 'a'])} {w} {pick.choice(ends)}" for _ in range(20) for w, ends in kinds.items()]
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    found = {}
+    for tokens in (40, 1_000_000):
+        monkeypatch.setattr(class_lm, "BLOCK_TOKENS", tokens)
+        found[tokens] = {r.doc_id: r.score for r in class_lm.score_texts(docs, core_words=9, classes=9).collect()}
+    assert found[40] == pytest.approx(found[1_000_000])  # however texts fall into blocks
+    # a text: one of 2 articles, 60 words and, the word's kind being known, 2 endings
+    assert np.mean(list(found[40].values())) > -math.log10(2 * 60 * 2) - 0.1
