@@ -71,45 +71,47 @@ def _dot(row: Column, by: np.ndarray) -> Column:
     return sum((row[i] * float(x) for i, x in enumerate(by)), F.lit(0.0))
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, steps: int = 50) -> Column:
-    """A nonnegative rate per document so that expected domain tokens match ``targets``.
-
-    ``members`` has ``tokens`` and ``posterior``. From rate one, projected gradient steps
-    reduce the squared misses; each step needs one sum per domain over all documents. A
-    document's rate follows from its posterior and the steps so far, so no state is kept.
-    Targets that no nonnegative rates can meet are approached as far as ``steps`` allow.
+def fit_rates(members: DataFrame, share: np.ndarray, tolerance: float = 1e-6, steps: int = 50) -> Column:
+    """A rate of at least one per document so that domains have their ``share`` of expected tokens.
+
+    ``members`` has ``tokens`` and ``posterior``. Of all such rates, those nearest to one are
+    taken, by squares weighted with tokens; the total grows as far as that needs. They are
+    one plus a weighted sum of what a document's posterior has above ``share``, or one where
+    that sum is negative. Newton steps find the weights; each needs one aggregate over all documents.
+    Shares beyond what repeating any document can give are not met.
     """
-    k = len(targets)
-    products = members.agg(
-        *[F.sum(F.col("tokens") * F.col("posterior")[i] * F.col("posterior")[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(k)]
-    ).first()
-    overlap = np.array([x or 0.0 for x in products], float).reshape(k, k)
-    metric = np.linalg.pinv(overlap, rcond=1e-9)  # misses are measured by what the documents can change
-    rate = F.lit(1.0)
-    moves: list[np.ndarray] = []
+    k = len(share)
+    weights, tried, lowest = np.zeros(k), np.zeros(k), np.inf
+    above = [F.col("posterior")[i] - float(x) for i, x in enumerate(share)]
     for _ in range(steps):
-        sums = members.agg(*[F.sum(F.col("tokens") * F.col("posterior")[i] * rate).alias(f"s{i}") for i in range(k)]).first()
-        miss = targets - np.array([x or 0.0 for x in sums], float)
-        if np.abs(miss).max() <= tolerance * max(1.0, targets.sum()):
+        more = _dot(F.array(*above), tried)
+        repeated = F.greatest(F.lit(0.0), more)
+        sums = members.agg(
+            F.sum(F.col("tokens") * (repeated * repeated / 2 + more)),
+            F.sum(F.col("tokens") * (1 + repeated)),
+            *[F.sum(F.col("tokens") * (1 + repeated) * x) for x in above],
+            *[F.sum(F.when(more >= 0, F.col("tokens") * x * y).otherwise(0.0)) for x in above for y in above],
+        ).first()
+        value, total, *rest = [x or 0.0 for x in sums]
+        if value > lowest + 1e-9 * abs(lowest):
+            tried = (weights + tried) / 2
+            continue
+        weights, lowest = tried, value
+        miss, overlap = np.array(rest[:k]), np.array(rest[k:]).reshape(k, k)
+        move = np.linalg.pinv(overlap, rcond=1e-9) @ miss
+        if np.abs(miss).max() <= tolerance * total or not move.any():
             break
-        moves.append(metric @ miss)
-        sent = F.array(*[F.array(*[F.lit(float(x)) for x in move]) for move in moves])
-        rate = F.aggregate(
-            sent,
-            F.lit(1.0),
-            lambda r, move: F.greatest(F.lit(0.0), r + F.aggregate(F.zip_with(move, "posterior", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)),
-        )
-    return rate
+        tried = weights - move
+    return F.greatest(F.lit(1.0), 1 + _dot(F.array(*above), weights))
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """How often to see each document so that domains reach their ``weights`` in tokens.
 
-    ``labelled`` has ``doc_id`` and ``domain`` for some documents. The total is set so that
-    the domain richest for its weight keeps its tokens and the others are repeated: no
-    document has to go. Returns ``doc_id``, ``tokens``, ``posterior`` (domain to
+    ``labelled`` has ``doc_id`` and ``domain`` for some documents. Targets are met by
+    repeating documents only: none has to go. Returns ``doc_id``, ``tokens``, ``posterior`` (domain to
     probability), ``rate`` and ``copies``, the rate rounded up or down by a hash of
-    ``doc_id`` with the right expectation and at least one. Empty texts have no tokens and
+    ``doc_id`` with the right expectation. Empty texts have no tokens and
     count for no target.
     """
     domains = sorted(weights)
@@ -117,10 +119,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
     forms = stored(docs.select("doc_id", *[c.alias(n) for n, c in text_features(F.col("text")).items()]), "text-features")
     members = forms.withColumn("posterior", domain_posteriors(forms, labelled, domains)).select("doc_id", "tokens", "posterior")
     members = stored(members, "domain-members")
-    now = members.agg(*[F.sum(F.col("tokens") * F.col("posterior")[i]).alias(d) for i, d in enumerate(domains)]).first()
-    targets = share * max((x or 0.0) / s for x, s in zip(now, share))
-    rate = F.round(fit_rates(members, targets), 9)
+    rate = F.round(fit_rates(members, share), 9)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1e6
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in domains]), F.col("posterior"))
     rated = members.withColumn("rate", rate).withColumn("posterior", named)
-    return rated.withColumn("copies", F.greatest(F.lit(1), F.floor("rate") + (chance < F.col("rate") % 1).cast("int")).cast("int"))
+    return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") % 1).cast("int")).cast("int"))

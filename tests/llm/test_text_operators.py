@@ -238,3 +238,14 @@ def test_rare_words_get_classes_from_neighbours_in_all_blocks(spark, monkeypatch
     assert found[40] == pytest.approx(found[1_000_000])  # however texts fall into blocks
     # a text: one of 2 articles, 60 words and, the word's kind being known, 2 endings
     assert np.mean(list(found[40].values())) > -math.log10(2 * 60 * 2) - 0.1
+
+
+def test_copies_meet_targets_when_good_documents_are_partly_poor(spark, monkeypatch):
+    def posteriors(forms, labelled, domains):  # good, poor
+        return F.when(F.col("tokens") == 9, F.array(F.lit(0.95), F.lit(0.05))).otherwise(F.array(F.lit(0.2), F.lit(0.8)))
+
+    monkeypatch.setattr(mixing, "domain_posteriors", posteriors)
+    docs = spark.createDataFrame([(i, "word " * (9 + i % 2)) for i in range(2000)], "doc_id long, text string")
+    found = mixing.mix_to_targets(docs, docs, {"good": 0.9, "poor": 0.1}).collect()
+    good, poor = (sum(r.tokens * r.copies * r.posterior[d] for r in found) for d in ("good", "poor"))
+    assert min(r.copies for r in found) == 1 and poor / (good + poor) == pytest.approx(0.1, abs=0.001)
