@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
 A document is toxic if any of its sentences is, so sentence probabilities are combined by
-noisy-or. Fitting that to document labels teaches the sentence scores, which then point out
+noisy-or. A sentence counts there by what it has above a neutral one, and one neutral sentence
+stands for all of them, so that length alone makes no text toxic. Fitting that to document labels teaches the sentence scores, which then point out
 the offending sentences.
 """
 
@@ -56,6 +57,8 @@ def fit_sentence_model(
     for d, text in enumerate(texts):
         for sentence in sentences(text):
             own = {words.setdefault(w, len(words)) for w in sentence.split()}
+            if not own:
+                continue
             word.extend(own)
             owner.extend([len(doc_of)] * len(own))
             doc_of.append(d)
@@ -88,12 +91,14 @@ def fit_sentence_model(
     for step in range(1, steps + 1):
         word_weight = np.bincount(part_word, weights[part], len(words))
         z = bias + np.bincount(owner, word_weight[word], len(doc_of))
-        clean = np.bincount(doc_of, -np.logaddexp(0, z), len(toxic))  # log-probability of no toxic sentence
+        neutral, active = np.logaddexp(0, bias), z >= bias
+        clean = -neutral - np.bincount(doc_of, np.maximum(np.logaddexp(0, z) - neutral, 0), len(toxic))  # log-probability of no toxic sentence
         clean = np.minimum(clean, -1e-9)
         pull = np.where(toxic == 1, np.exp(clean) / -np.expm1(clean), -1.0)
-        slope = pull[doc_of] / (1 + np.exp(-z)) / len(toxic)
+        slope = active * pull[doc_of] / (1 + np.exp(-z)) / len(toxic)
+        bias_slope = slope.sum() + (pull.sum() - (active * pull[doc_of]).sum()) / (1 + np.exp(-bias)) / len(toxic)
         word_slope = np.bincount(word, slope[owner], len(words))
-        up = np.append(np.bincount(part, word_slope[part_word], len(weights)) - penalty * np.sign(weights), slope.sum())
+        up = np.append(np.bincount(part, word_slope[part_word], len(weights)) - penalty * np.sign(weights), bias_slope)
         moments[0] = 0.9 * moments[0] + 0.1 * up
         moments[1] = 0.999 * moments[1] + 0.001 * up**2
         move = rate * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
@@ -133,7 +138,7 @@ def score_toxicity(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = sent.value
         known: dict[bytes, float] = {}
-        floor = float(np.log1p(np.exp(bias)))
+        neutral = float(np.logaddexp(0, bias))
 
         def weight_of(word: bytes) -> float:
             if (weight := known.get(word)) is None:
@@ -145,15 +150,13 @@ def score_toxicity(
                 known.clear()
             scores, offending = [], []
             for text in batch["_text"]:
-                clean, found, at = 0.0, [], 0
+                clean, found, at = -neutral, [], 0
                 for sentence in sentences(text.as_py()):
                     if weight := sum(map(weight_of, sorted(set(sentence.split())))):
                         z = bias + weight
-                        clean -= float(np.logaddexp(0, z))
+                        clean -= max(0.0, float(np.logaddexp(0, z)) - neutral)
                         if (p := 1 / (1 + np.exp(-z))) >= threshold:
                             found.append({"start": at, "end": at + len(sentence), "score": float(p)})
-                    else:
-                        clean -= floor
                     at += len(sentence) + 1
                 scores.append(float(-np.expm1(clean)))
                 offending.append(found)

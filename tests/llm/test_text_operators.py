@@ -249,3 +249,15 @@ def test_copies_meet_targets_when_good_documents_are_partly_poor(spark, monkeypa
     found = mixing.mix_to_targets(docs, docs, {"good": 0.9, "poor": 0.1}).collect()
     good, poor = (sum(r.tokens * r.copies * r.posterior[d] for r in found) for d in ("good", "poor"))
     assert min(r.copies for r in found) == 1 and poor / (good + poor) == pytest.approx(0.1, abs=0.001)
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    pick = random.Random(6)  # made-up documents; "grumbly" stands for an insult
+    plain = ["sun", "tree", "house", "river", "stone", "cloud"]
+    def text(n, bad=False):
+        return ". ".join([" ".join(pick.choices(plain, k=5)) for _ in range(n)] + ["you grumbly thing"] * bad)
+    rows = [(i, text(5, i % 4 == 0)) for i in range(400)]
+    long = [(900, text(100_000)), (901, "new words here. " * 100_000), (902, "." * 500_000), (903, text(100_000, True))]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(rows + long, "doc_id long, text string"), labels).where("doc_id >= 900")
+    assert {r.doc_id: r.predicted for r in got.collect()} == {900: 0, 901: 0, 902: 0, 903: 1}
