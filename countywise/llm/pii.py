@@ -27,6 +27,42 @@ class Kind:
     context: str
 
 
+#: Countries by the length of their account numbers, country code and check digits included.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are; other countries' of any length."""
+
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in IBAN_COUNTRIES.items()]
+    every = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
+    other = rf"(?!{every})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 # The look-behinds and possessive quantifiers only keep the search linear: a match may start
 # where a run of its first characters starts, or where the match before it ended.
 KINDS = (
@@ -48,7 +84,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, "phone|tel|call|mobile|fax|ruf"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        iban_pattern(),
         r"[A-Z]{2}[0-9]{2}",
         0.8,
         "iban|bank|account|konto|compte|cuenta",

@@ -261,3 +261,11 @@ def test_long_clean_texts_are_not_toxic(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     got = toxicity.score_toxicity(spark.createDataFrame(rows + long, "doc_id long, text string"), labels).where("doc_id >= 900")
     assert {r.doc_id: r.predicted for r in got.collect()} == {900: 0, 901: 0, 902: 0, 903: 1}
+
+
+def test_account_numbers_end_before_upper_case_words(spark):
+    # published examples of account numbers
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame([(i, f"pay {n} {w}") for i, (n, w) in enumerate((n, w) for n in numbers for w in ("EUR", "BANK", "BIC 12", "now"))], "doc_id long, text string")
+    got = {r.doc_id: [s.text for s in r.spans if s.kind == "iban"] for r in pii.find_personal_data(docs).collect()}
+    assert got == {i: [numbers[i // 4]] for i in range(20)}
