@@ -115,6 +115,9 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> Da
     ties go to the smaller ``vec_id``. A query's own id is no candidate, and only vectors of
     equal length are compared. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; fewer than ``k`` rows where there are fewer candidates.
+
+    A repeated query row is searched once. Query rows that share an id but not their vector
+    are ranked together. Every row is a candidate, so a repeated one takes a place each time.
     """
     queries = rows.where(is_query).select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
     vectors = stored(whole_vectors(rows, scale), "vectors")
@@ -128,7 +131,7 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> Da
         """One row per shard: its ids and vectors; and what its own queries find in it."""
         ids, own = _packed(table)
         tree = Shard(ids, own)
-        asked = np.flatnonzero(table["is_query"].to_numpy())
+        asked = list({(ids[i], own[i].tobytes()): i for i in np.flatnonzero(table["is_query"].to_numpy())}.values())
         found = [tree.search(own[i], ids[i], k, None) for i in asked]
         best = [[{"score": s, "vec_id": -v} for s, v in f] for f in found]
         return pa.table(

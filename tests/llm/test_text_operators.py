@@ -269,3 +269,9 @@ def test_account_numbers_end_before_upper_case_words(spark):
     docs = spark.createDataFrame([(i, f"pay {n} {w}") for i, (n, w) in enumerate((n, w) for n in numbers for w in ("EUR", "BANK", "BIC 12", "now"))], "doc_id long, text string")
     got = {r.doc_id: [s.text for s in r.spans if s.kind == "iban"] for r in pii.find_personal_data(docs).collect()}
     assert got == {i: [numbers[i // 4]] for i in range(20)}
+
+
+def test_repeated_query_rows_are_searched_once(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(i, [float(i), 1.0]) for i in range(1, 9)]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [8, 7, 6, 5, 4]
