@@ -34,6 +34,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, NULL equal to NULL.
+
+    Columns are compared by position. One aggregate over both tables; a number comes back.
+    """
+    columns = [f"_{i}" for i in range(len(left.columns))]
+    both = left.toDF(*columns).withColumn("_n", F.lit(1)).union(right.toDF(*columns).withColumn("_n", F.lit(-1)))
+    return both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
 def daily_totals(
     df: DataFrame,
     keys: list[str],

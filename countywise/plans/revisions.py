@@ -42,9 +42,12 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(*DAY_KEYS).agg(best.alias("_w"), F.count(F.lit(1)).alias("revisions"))
 
 
-def upsert_revisions(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge winning revisions into daily totals: non-NULL measures replace, new days insert."""
-    b = base.select(*DAY_KEYS, *[F.col(m).alias(f"_b_{m}") for m in MEASURES])
+def upsert_revisions(base: DataFrame, winners: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Merge winning revisions into daily totals: non-NULL measures replace, new days insert.
+
+    Columns of ``base`` named in ``carry`` come along; they are NULL for inserted days.
+    """
+    b = base.select(*DAY_KEYS, *[F.col(m).alias(f"_b_{m}") for m in MEASURES], *(carry or []))
     j = b.join(winners, DAY_KEYS, "full")
     revised = F.col("_w").isNotNull()
     return j.select(
@@ -54,6 +57,7 @@ def upsert_revisions(base: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("_w.revision_id").alias("revision_id"),
         F.col("_b_confirmed").alias("_original_confirmed"),
         F.col("revisions"),
+        *(carry or []),
     )
 
 

@@ -78,6 +78,19 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def require_tables(spark: SparkSession, columns: dict[str, list[str]]) -> None:
+    """Check that catalog tables exist and have their columns; an error names all that is missing."""
+    missing = []
+    for name, needed in columns.items():
+        if not spark.catalog.tableExists(name):
+            missing.append(f"table {name}")
+            continue
+        found = {c.lower() for c in spark.table(name).columns}
+        missing += [f"column {c} of table {name}" for c in needed if c.lower() not in found]
+    if missing:
+        raise ValueError("the catalog lacks " + ", ".join(missing))
+
+
 def scan_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan a table registered in the session catalog, keeping only ``columns``."""
     df = spark.table(name)
