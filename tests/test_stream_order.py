@@ -8,7 +8,7 @@ from countywise.plans.jurisdictions import all_county_daily_totals
 from countywise.plans.manifest import manifest_stamp_check
 from countywise.plans.quality import sub_area_daily_changes
 from countywise.sources.tables import Tables
-from countywise.streaming.reports import stream_report_totals
+from countywise.streaming.reports import deadline, read_closed_days, stream_report_totals, stream_watermarked_daily_totals
 
 
 def test_older_loads_after_newer_ones_and_a_file_delivered_twice(spark, small_dir, tmp_path):
@@ -31,6 +31,46 @@ def test_older_loads_after_newer_ones_and_a_file_delivered_twice(spark, small_di
     assert totals() == expected
 
 
+def _loads(reports, feed, bounds):
+    """Write the rows loaded between neighbouring bounds as one file each, in the order given."""
+    for i, (low, high) in enumerate(bounds):
+        part = reports.where((F.col("ingested_at") >= low) & (F.col("ingested_at") < high))
+        part.coalesce(1).write.parquet(f"{feed}/{i}-{low}")
+
+
+QUARTERS = [("2020-01-01", "2020-05-01"), ("2020-05-01", "2020-08-01"), ("2020-08-01", "2020-11-01"), ("2020-11-01", "2030-01-01")]
+
+
+def test_days_close_with_the_same_totals_whatever_the_order_of_arrival(spark, small_dir, tmp_path):
+    reports = Tables(spark, small_dir).daily_reports
+    results = []
+    for name, order in {"in order": [0, 1, 2, 3], "backfill": [3, 1, 0, 2]}.items():
+        feed, work = f"{tmp_path}/{name}/feed", f"{tmp_path}/{name}/work"
+        _loads(reports, feed, [QUARTERS[i] for i in order[:2]])
+        stream_watermarked_daily_totals(spark, feed, work, reports.schema)
+        _loads(reports, f"{feed}/later", [QUARTERS[i] for i in order[2:]])
+        found = stream_watermarked_daily_totals(spark, feed, work, reports.schema, compact_every=2)
+        results.append(sorted(map(tuple, found.collect())))
+        newest = reports.agg(F.max("ingested_at")).scalar()
+        closed = found.where(deadline("report_date", 7) < newest)
+        got = read_closed_days(spark, work)
+        assert sorted(map(tuple, got.select(*found.columns).collect())) == sorted(map(tuple, closed.collect()))
+    assert results[0] == results[1]
+    assert sum(r[-1] for r in results[0]) > 0
+
+
+def test_in_load_order_a_closed_day_keeps_its_totals(spark, small_dir, tmp_path):
+    reports = Tables(spark, small_dir).daily_reports
+    _loads(reports, f"{tmp_path}/feed", QUARTERS)
+    stream_watermarked_daily_totals(spark, f"{tmp_path}/feed", f"{tmp_path}/work", reports.schema)
+    emitted = spark.read.parquet(f"{tmp_path}/work/closed").where("rows > 0")
+    totals = emitted.groupBy("admin2", "province_state", "report_date").agg(
+        F.count_distinct(F.struct("confirmed", "deaths", "recovered", "rows")).alias("versions"),
+        F.count(F.lit(1)).alias("times"), F.count_distinct("dropped").alias("counts"),
+    )
+    assert totals.where("versions > 1 or times > counts").isEmpty() and not totals.isEmpty()
+
+
 def test_sub_areas_of_unnamed_and_foreign_rows_count(spark, small_dir):
     reports = Tables(spark, small_dir).daily_reports
     base = {"year": "2020", "month": "4", "source_file": "f", "sub_area": "x", "deaths": 0}
