@@ -41,3 +41,11 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, sal
     part = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return rows.withColumn("_salt", part).join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """``wanted`` with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywise.llm import class_lm, exact_dedup, line_dedup, mixing, packing, pii, simhash, topk, toxicity, warc
+from countywise.llm import class_lm, exact_dedup, line_dedup, mixing, packing, pii, sharding, simhash, topk, toxicity, warc
+from countywise.settings import fresh_dir
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,10 @@ def quality_rates(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to see each document so that good and poor ones reach their weights."""
     return quality_rates(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sixteen shards of near-equal size, with a new slot map."""
+    found = sharding.assign_shards(read(spark, data_dir, "documents"), fresh_dir(spark, "slot-map"), shards=16)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "virtual_slot", "map_version")
