@@ -6,7 +6,9 @@ and of words within their classes.
 
 The corpus is tokenized once into blocks. A block has its own small vocabulary and the text
 as numbers into it, so whatever the model knows about words reaches a block by one join on
-its distinct words, and later passes work on arrays.
+its distinct words, and later passes work on arrays. Words are in the order of a hash in every
+block and every part of the whole vocabulary: a part's words lie next to each other in a block,
+and passes send a byte per word and no word itself.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ BLOCK_TOKENS = 1_000_000
 #: Words of blocks that one row of the vocabulary holds, about; small inputs have MIN_PARTS rows.
 PART_WORDS = 1_000_000
 MIN_PARTS = 64
+#: Counts of neighbours that a task holds before it sends them.
+ENTRIES_AT_ONCE = 1 << 23
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -43,12 +47,29 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int32).ravel()
 
 
+def pack_rising(numbers: np.ndarray) -> bytes:
+    """Ascending numbers, packed as their differences."""
+    return pack_numbers(np.diff(numbers, prepend=0).astype(np.int32))
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    """The 64-bit numbers that ``pack_rising`` was given."""
+    return np.cumsum(unpack_numbers(packed), dtype=np.int64)
+
+
+def hash_order(words: list[bytes]) -> list[int]:
+    """Where words lie when sorted by a hash, ties by the words themselves."""
+    hashes = list(map(zlib.crc32, words))
+    return sorted(range(len(words)), key=lambda i: (hashes[i], words[i]))
+
+
 def token_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents as numbers into the block's own list of words.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out``. A block has its ``words``, how often
     each occurs outside held-out texts (``counts``), all texts' word numbers in a row
-    (``tokens``, packed) and per text its id, held-out mark and end in that row.
+    (``tokens``, packed) and per text its id, held-out mark and end in that row. Words are in hash
+    order.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -58,13 +79,16 @@ def token_blocks(docs: DataFrame) -> DataFrame:
         def close() -> pa.RecordBatch:
             row = np.frombuffer(tokens, np.int32)
             held = np.repeat([h for _, h in rows], np.diff([0, *ends]))
-            counts = np.bincount(row[~held.astype(bool)], minlength=len(words))
+            order = hash_order(own := list(words))
+            counts = np.bincount(row[~held.astype(bool)], minlength=len(own))[order]
+            number = np.empty(len(own), np.int32)
+            number[order] = np.arange(len(own), dtype=np.int32)
             return pa.RecordBatch.from_pydict(
                 {
                     "block": [uuid.uuid4().int >> 65],
-                    "words": pa.array([list(words)], pa.list_(pa.binary())),
+                    "words": pa.array([[own[i] for i in order]], pa.list_(pa.binary())),
                     "counts": pa.array([counts], pa.list_(pa.int64())),
-                    "tokens": pa.array([pack_numbers(row)], pa.binary()),
+                    "tokens": pa.array([pack_numbers(number[row])], pa.binary()),
                     "doc_ids": pa.array([[i for i, _ in rows]]),
                     "held_out": pa.array([[h for _, h in rows]], pa.list_(pa.bool_())),
                     "ends": pa.array([ends], pa.list_(pa.int64())),
@@ -172,36 +196,38 @@ def _core_pairs(blocks: DataFrame, core: list[bytes]) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def _parts_of_words(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's word numbers ordered by the part their word belongs to, and where each part starts."""
-    part = np.fromiter((zlib.crc32(w) % parts for w in words.to_pylist()), np.int32, len(words))
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+def _part_starts(words: pa.Array, parts: int) -> np.ndarray:
+    """Where each part begins among words in hash order: a part is a range of hashes."""
+    hashes = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words))
+    return np.searchsorted(hashes * parts >> 32, np.arange(parts + 1))
 
 
 def word_parts(blocks: DataFrame, parts: int) -> DataFrame:
-    """The words of all blocks, each once, dealt over ``parts`` rows by a hash.
+    """The words of all blocks, each once, dealt over ``parts`` rows by ranges of a hash.
 
-    A row has its ``words`` with their ``counts`` outside held-out texts. ``blocks`` lists
+    A row has its ``words`` in hash order with their ``counts`` outside held-out texts. ``blocks`` lists
     the blocks that have words of this part, ``sizes`` how many, and ``ids`` (packed) which.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                order, starts = _parts_of_words(batch["words"][i].values, parts)
+                starts = _part_starts(batch["words"][i].values, parts)
                 used = np.flatnonzero(np.diff(starts))
                 bounds = pa.array(np.r_[0, starts[used + 1]], pa.int32())
-                own = [pa.ListArray.from_arrays(bounds, batch[c][i].values.take(pa.array(order))) for c in ("words", "counts")]
+                own = [pa.ListArray.from_arrays(bounds, batch[c][i].values) for c in ("words", "counts")]
                 block = pa.array(np.full(len(used), batch["block"][i].as_py()))
                 yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), block, *own], ["part", "block", "words", "counts"])
 
     def merge(table: pa.Table) -> pa.Table:
         lists = table["words"].combine_chunks()
         coded = lists.flatten().dictionary_encode()
-        ids, counts = coded.indices.to_numpy().astype(np.int32), np.zeros(len(coded.dictionary), np.int64)
+        order = hash_order(coded.dictionary.to_pylist())
+        number = np.empty(len(order), np.int32)
+        number[order] = np.arange(len(order), dtype=np.int32)
+        ids, counts = number[coded.indices.to_numpy()], np.zeros(len(order), np.int64)
         np.add.at(counts, ids, table["counts"].combine_chunks().flatten().to_numpy())
-        row = {"words": coded.dictionary, "counts": pa.array(counts), "blocks": table["block"].combine_chunks(), "sizes": lists.value_lengths()}
+        row = {"words": coded.dictionary.take(pa.array(order, pa.int64())), "counts": pa.array(counts), "blocks": table["block"].combine_chunks(), "sizes": lists.value_lengths()}
         lists_of_one = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in row.items()}
         return pa.table({"part": table["part"][:1], **lists_of_one, "ids": pa.array([pack_numbers(ids)], pa.binary())})
 
@@ -226,7 +252,7 @@ def _send_classes(words: DataFrame, with_counts: bool = False) -> DataFrame:
                         {
                             "block": batch["blocks"][i].values[at : at + 256],
                             "part": pa.array(np.full(len(some), batch["part"][i].as_py()), pa.int32()),
-                            "ids": pa.array([b"" if with_counts else x.tobytes() for x in some], pa.binary()),
+                            "ids": pa.array([b"" if with_counts else pack_rising(x) for x in some], pa.binary()),
                             "classes": pa.array([own[x].tobytes() for x in some], pa.binary()),
                             "counts": pa.array([counts[x].tobytes() if with_counts else b"" for x in some], pa.binary()),
                         }
@@ -237,58 +263,82 @@ def _send_classes(words: DataFrame, with_counts: bool = False) -> DataFrame:
     return told.groupBy("block").agg(F.collect_list(F.struct("part", "ids", "classes", "counts")).alias("told"))
 
 
-def neighbour_counts(blocks: DataFrame, words: DataFrame, parts: int, classes: int) -> DataFrame:
+def _told_words(told: list[dict], *columns: str) -> list[list]:
+    """What a block was told about its words, part by part, which is the order of its words."""
+    told = sorted(told, key=lambda m: m["part"])
+    return [[m[c] for m in told] for c in columns]
+
+
+def _add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, with the sums of their counts."""
+    keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
+
+
+def neighbour_counts(blocks: DataFrame, words: DataFrame, classes: int) -> DataFrame:
     """How often each word has each class after and before it, summed over all blocks.
 
     ``words`` are the rows of ``word_parts`` with ``classes``, a byte per word; the number
     ``classes`` stands for none yet. Returns per part ``keys``, the word's id times 2 ``classes`` plus the
-    class after it, or plus ``classes`` and the class before it, and their counts ``n``.
+    class after it, or plus ``classes`` and the class before it, and their counts ``n``, both packed.
+    Tasks add up the blocks they hold before anything is sent.
     """
+    width = 2 * classes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        entries = 0
+
+        def sent() -> pa.RecordBatch:
+            sums = {part: _add_up(*zip(*found)) for part, found in held.items()}
+            return pa.RecordBatch.from_pydict(
+                {
+                    "part": pa.array(list(sums), pa.int32()),
+                    "keys": pa.array([pack_rising(keys) for keys, _ in sums.values()], pa.binary()),
+                    "n": pa.array([zstandard.compress(n.tobytes(), 1) for _, n in sums.values()], pa.binary()),
+                }
+            )
+
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "held_out", "told")}
-                order, starts = _parts_of_words(batch["words"][i].values, parts)
-                own, rank, ids = np.zeros(len(order), np.int64), np.empty(len(order), np.int64), np.zeros(len(order), np.int64)
-                rank[order] = np.arange(len(order))
-                for m in row["told"]:
-                    here = slice(starts[m["part"]], starts[m["part"] + 1])
-                    own[order[here]], ids[here] = np.frombuffer(m["classes"], np.uint8), np.frombuffer(m["ids"], np.int32)
+                parts, ids, own = _told_words(row["told"], "part", "ids", "classes")
+                starts = np.cumsum([0, *map(len, own)])
+                ids = np.concatenate([unpack_rising(x) for x in ids])
+                own = np.frombuffer(b"".join(own), np.uint8).astype(np.int64)
                 tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
                 before = previous_tokens(ends, len(tokens))
                 use = (before >= 0) & ~np.repeat(row["held_out"], np.diff(np.r_[0, ends]))
-                first, second = tokens[before[use]], tokens[use]
-                after = (rank[first] * 2 * classes + own[second])[own[second] < classes]
-                keys = np.r_[after, (rank[second] * 2 * classes + classes + own[first])[own[first] < classes]]
+                first, second = tokens[before[use]].astype(np.int64), tokens[use].astype(np.int64)
+                after = (first * width + own[second])[own[second] < classes]
+                keys = np.r_[after, (second * width + classes + own[first])[own[first] < classes]]
                 keys.sort()
                 new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-                n, keys = np.diff(np.r_[new, len(keys)]).astype(np.int32), keys[new]
-                bounds = np.searchsorted(keys, starts * 2 * classes)
-                keys = ids[keys // (2 * classes)] * 2 * classes + keys % (2 * classes)
-                used = np.flatnonzero(np.diff(bounds))
-                ranges = [slice(bounds[p], bounds[p + 1]) for p in used]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "part": pa.array(used, pa.int32()),
-                        "keys": pa.array([zstandard.compress(keys[r].tobytes(), 1) for r in ranges], pa.binary()),
-                        "n": pa.array([pack_numbers(n[r]) for r in ranges], pa.binary()),
-                    }
-                )
+                n, keys = np.diff(np.r_[new, len(keys)]), keys[new]
+                bounds = np.searchsorted(keys, starts * width)
+                keys = ids[keys // width] * width + keys % width
+                for part, a, b in zip(parts, bounds, bounds[1:]):
+                    if b > a:
+                        held.setdefault(part, []).append((keys[a:b], n[a:b]))
+                entries += len(keys)
+                if entries > ENTRIES_AT_ONCE:
+                    yield sent()
+                    held, entries = {}, 0
+        yield sent()
 
     def add(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(zstandard.decompress(k), np.int64) for k in table["keys"].to_pylist()])
-        keys, at = np.unique(keys, return_inverse=True)
-        n = np.zeros(len(keys), np.int64)
-        np.add.at(n, at, np.concatenate([unpack_numbers(x) for x in table["n"].to_pylist()]))
-        return pa.table({"part": table["part"][:1], **{k: pa.array([zstandard.compress(v.tobytes(), 1)], pa.binary()) for k, v in (("keys", keys), ("n", n))}})
+        keys, n = _add_up(*zip(*[_unpack_counts(table, i) for i in range(table.num_rows)]))
+        return pa.table({"part": table["part"][:1], "keys": pa.array([pack_rising(keys)], pa.binary()), "n": pa.array([zstandard.compress(n.tobytes(), 1)], pa.binary())})
 
-    found = blocks.join(_send_classes(words), "block").select("words", "tokens", "ends", "held_out", "told")
+    found = blocks.select("block", "tokens", "ends", "held_out").join(_send_classes(words), "block").drop("block")
     return found.mapInArrow(count, "part int, keys binary, n binary").groupBy("part").applyInArrow(add, "part int, keys binary, n binary")
 
 
-def _unpack_counts(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(zstandard.decompress(x), np.int64) if (x := batch[k][i].as_py()) else np.zeros(0, np.int64) for k in ("keys", "n"))
+def _unpack_counts(batch: pa.RecordBatch | pa.Table, i: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, n = batch["keys"][i].as_py(), batch["n"][i].as_py()
+    if not keys:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return unpack_rising(keys), np.frombuffer(zstandard.decompress(n), np.int64)
 
 
 def _class_table(counted: DataFrame, classes: int) -> np.ndarray:
@@ -337,12 +387,13 @@ def _best_classes(counted: DataFrame, table: np.ndarray, classes: int) -> DataFr
     return counted.select("part", "keys", "n", "classes").mapInArrow(choose, "part int, classes binary")
 
 
-def cluster_words(blocks: DataFrame, words: DataFrame, core: dict[bytes, int], parts: int, classes: int, least_rise: float = 1e-3) -> DataFrame:
+def cluster_words(blocks: DataFrame, words: DataFrame, core: dict[bytes, int], classes: int, least_rise: float = 0.05) -> DataFrame:
     """``words`` (rows of ``word_parts``) with the class of every word, a byte each, as ``classes``.
 
     The words in ``core`` start in the classes given. Then all words, these included, move
     to the class that best explains the classes after and before them in the whole corpus,
-    again and again until the likelihood rises by less than ``least_rise`` per token.
+    again and again until the log-likelihood rises by less than ``least_rise`` per token.
+    Smaller rises no longer show in the scores of texts the model hasn't seen.
     """
     sent = blocks.sparkSession.sparkContext.broadcast(core)
 
@@ -354,7 +405,7 @@ def cluster_words(blocks: DataFrame, words: DataFrame, core: dict[bytes, int], p
     placed = stored(words.select("part", "words").mapInArrow(start, "part int, classes binary"), "word-classes")
     best, kept = None, placed
     while True:
-        counts = stored(neighbour_counts(blocks, words.join(placed, "part"), parts, classes), "neighbour-counts")
+        counts = stored(neighbour_counts(blocks, words.join(placed, "part"), classes), "neighbour-counts")
         counted = placed.join(counts, "part", "left")
         table = _class_table(counted, classes)
         if placed is not kept or best is not None:
@@ -389,7 +440,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
     core = most_frequent_words(words, core_words)
     classes = max(1, min(classes, len(core)))
     of = exchange_classes(_core_pairs(blocks, core), classes) if core else []
-    words = cluster_words(blocks, words, {w: int(c) for w, c in zip(core, of)}, parts, classes)
+    words = cluster_words(blocks, words, {w: int(c) for w, c in zip(core, of)}, classes)
 
     def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -416,11 +467,8 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
             for i in range(batch.num_rows):
                 row = {k: batch[k][i].as_py() for k in ("tokens", "ends", "told")}
                 tokens, ends = unpack_numbers(row["tokens"]), np.array(row["ends"])
-                order, by_part = _parts_of_words(batch["words"][i].values, parts)
-                n, own = np.zeros(len(order), np.int64), np.zeros(len(order), np.int16)
-                for m in row["told"]:
-                    here = order[by_part[m["part"]] : by_part[m["part"] + 1]]
-                    n[here], own[here] = np.frombuffer(m["counts"], np.int64), np.frombuffer(m["classes"], np.uint8)
+                n, own = map(b"".join, _told_words(row["told"], "counts", "classes"))
+                n, own = np.frombuffer(n, np.int64), np.frombuffer(own, np.uint8).astype(np.int16)
                 own[n == 0] = 0
                 seen = n > 0
                 base = np.log10((n + 1) / (total + vocabulary + 1))
@@ -441,7 +489,7 @@ def score_texts(docs: DataFrame, core_words: int = 2048, classes: int = 64, prio
                 )
 
     texts = stored(
-        blocks.select("block", "words", "tokens", "ends", "held_out", "doc_ids")
+        blocks.select("block", "tokens", "ends", "held_out", "doc_ids")
         .join(_send_classes(words, with_counts=True), "block")
         .mapInArrow(
             sequences,
