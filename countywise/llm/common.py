@@ -49,3 +49,13 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+def plain_names(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns beside ``doc_id`` and ``text`` under numbers, and the columns that undo it.
+
+    Whatever a caller's columns are called, they then clash with none that an operator adds.
+    """
+    names = {c: c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)}
+    numbered = docs.select(*[docs[f"`{c}`"].alias(n) for c, n in names.items()])
+    return numbered, [F.col(n).alias(c) for c, n in names.items()]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countywise.llm.common import join_salted, lower_ascii, stored
+from countywise.llm.common import join_salted, lower_ascii, plain_names, stored
 
 
 def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
@@ -56,9 +56,10 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
     """The rows of ``docs`` whose text stays, one per text, with all their columns.
 
-    Of rows repeating both ``doc_id`` and text any one stays. Column names of ``docs`` may
-    be anything beside ``doc_id`` and ``text``.
+    Of rows repeating both ``doc_id`` and text any one stays. Beside ``doc_id`` and ``text``, columns
+    may have any name; they come through unchanged.
     """
+    docs, own_columns = plain_names(docs)
     found = stored(exact_duplicates(docs, salts), "exact-duplicates").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"), "kept"
     )
@@ -70,6 +71,6 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
 
     gone = found.where("not kept").select("_id", "_text")
     if again.isEmpty():
-        return rows_with(gone, "left_anti").select(*docs.columns)
+        return rows_with(gone, "left_anti").select(*own_columns)
     once = rows_with(gone.union(again), "left_anti")
-    return once.union(rows_with(again, "left_semi").dropDuplicates(["doc_id", "_sha256"])).select(*docs.columns)
+    return once.union(rows_with(again, "left_semi").dropDuplicates(["doc_id", "_sha256"])).select(*own_columns)
