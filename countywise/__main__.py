@@ -2,6 +2,7 @@
 
     spark-submit --py-files countywise.zip -m countywise regional_trends /data/reports /out/trends
     python -m countywise publish_trend_snapshot /data/reports /warehouse
+    python -m countywise refresh_trends /data/reports /warehouse/stored_trends
     python -m countywise append_trends_sql /data/reports jdbc:mysql://host/database \\
         --table trends --option user=etl --option driver=com.mysql.cj.jdbc.Driver --password-from DB_PASSWORD
     python -m countywise publish_trends_from_catalog jdbc:mysql://host/database \\
@@ -10,7 +11,7 @@
 
 A job name ``x`` runs ``run_x(spark, data_dir)`` from the plan modules and writes its result
 as Parquet. The publishing jobs write to the place named last: a folder of snapshots with their
-manifest, or a database. A database password is read from the environment variable named.
+manifest, the stored trend table, or a database. A database password is read from the environment variable named.
 """
 
 from __future__ import annotations
@@ -20,16 +21,16 @@ import datetime as dt
 import importlib
 import os
 
-from countywise.plans import publishing
+from countywise.plans import publishing, refresh
 from countywise.sources.sinks import SqlTarget
 
 PLAN_MODULES = [
     "analytics", "forecast", "full_history", "history", "jurisdictions", "loading", "manifest", "nearby",
-    "population", "quality", "refresh", "regional", "revisions",
+    "population", "quality", "regional", "revisions",
 ]
 
 #: Jobs that write to a target of their own kind instead of returning a result.
-PUBLISHERS = ["append_trends_sql", "publish_trend_snapshot", "publish_trends_from_catalog"]
+PUBLISHERS = ["append_trends_sql", "publish_trend_snapshot", "publish_trends_from_catalog", "refresh_trends"]
 
 
 def runners() -> dict:
@@ -90,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
         publishing.publish_trends_from_catalog(spark, names, sql_target(args.places[0], args), run_at, args.prefix)
     elif args.job == "publish_trend_snapshot":
         publishing.publish_folder(spark, *args.places)
+    elif args.job == "refresh_trends":
+        refresh.refresh_folder(spark, *args.places)
     elif args.job == "append_trends_sql":
         publishing.append_folder(spark, args.places[0], sql_target(args.places[1], args), args.table)
     else:

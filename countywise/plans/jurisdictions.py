@@ -100,9 +100,10 @@ def all_county_trailing_means(trends: DataFrame) -> DataFrame:
     return trends.select(*DAY_KEYS, *[f"mean_{m}_per_m" for m in MEASURES])
 
 
-def all_county_trends(trends: DataFrame) -> DataFrame:
-    """The full per-jurisdiction trend table in its published column order."""
+def all_county_trends(trends: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The full per-jurisdiction trend table in its published column order, after columns in ``carry``."""
     return trends.select(
+        *(carry or []),
         "admin2",
         "province_state",
         entity_label("admin2", "province_state").alias("county"),

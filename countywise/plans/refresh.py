@@ -1,118 +1,153 @@
-"""Incremental refresh of a stored all-jurisdiction trend table by load time.
-
-The table is stored as versions: ``v=<n>-<id>`` folders, each holding the whole table
-and, in every row, the load-time watermark it covers (``loaded_through``). A version is
-committed when its folder has Spark's completion marker, so rows and watermark land in
-one commit. A refresh reads only report rows loaded after the stored watermark, finds
-the jurisdictions they touch, recomputes those jurisdictions' series from their rows up
-to the new watermark, and writes a new version with everyone else's rows carried over.
-A stop leaves at most an uncommitted folder, which readers ignore.
+"""The stored all-jurisdiction trend table, refreshed by load time and kept in versions.
+
+A refresh reads only the report rows loaded since the last one. Their totals are added to the
+stored ones (a row loaded later can't be a copy of an earlier one, since its load time is part
+of it), and the series of the jurisdictions they touch are derived anew. Only the buckets of
+those jurisdictions are read and written. Rows and the load time covered are committed
+together, so a refresh that was stopped is simply run again.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+import datetime as dt
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywise.functions.names import with_folded_names
 from countywise.operators.windows import COUNTY_NAMES, add_trends
-from countywise.plans.jurisdictions import KEYS, county_series
-from countywise.settings import fresh_dir
-from countywise.sources.sinks import committed_subfolders
+from countywise.plans.jurisdictions import (
+    DAY_KEYS,
+    KEYS,
+    MEASURES,
+    all_county_trends,
+    distinct_jurisdiction_rows,
+    jurisdiction_day_totals,
+    with_jurisdiction_keys,
+)
+from countywise.plans.population import jurisdiction_populations
+from countywise.sources.bucket_store import BucketStore
 from countywise.sources.tables import Tables
 
-STORED_COLUMNS = [
-    "admin2", "province_state", "report_date", "confirmed", "confirmed_per_m",
-    "change_confirmed_per_m", "mean_confirmed_per_m",
-]
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    out = []
-    for folder in committed_subfolders(spark, table_dir):
-        m = re.search(r"/v=(\d+)-[0-9a-f]+$", folder)
-        if m:
-            out.append((int(m.group(1)), folder))
-    return sorted(out)
-
+TREND_SCHEMA = ", ".join(
+    [
+        "admin2 string, province_state string, county string, report_date date",
+        *[f"{m} bigint" for m in MEASURES],
+        "population bigint",
+        *[f"{m}_per_m decimal(10,0)" for m in MEASURES],
+        *[f"change_{m} bigint" for m in MEASURES],
+        *[f"change_{m}_per_m decimal(11,0)" for m in MEASURES],
+        *[f"mean_{m}_per_m decimal(15,4)" for m in MEASURES],
+    ]
+)
 
-def read_stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed version of the stored table, or None when there is none."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(versions[-1][1])
 
-
-def _trends(reports: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    series = county_series(reports, population, crosswalk)
-    return add_trends(series, KEYS, "report_date", ["confirmed", "deaths", "recovered"], "population", COUNTY_NAMES)
+def trend_store(spark: SparkSession, table_dir: str, buckets: int = 32) -> BucketStore:
+    """The stored trend table in a folder; it need not exist yet."""
+    return BucketStore(spark, table_dir.rstrip("/"), TREND_SCHEMA, tuple(KEYS), buckets)
 
 
 def refresh_trends(
-    spark: SparkSession,
-    table_dir: str,
+    store: BucketStore,
     reports: DataFrame,
     population: DataFrame,
     crosswalk: DataFrame,
     through: str | None = None,
 ) -> DataFrame:
-    """Bring the stored table up to ``through`` (default: every loaded row); return it.
+    """Bring the stored table up to rows loaded at ``through`` (default: all) and return it.
 
-    The first call builds the table from rows loaded up to ``through``. Each later call
-    recomputes only the jurisdictions touched by rows loaded after the stored watermark.
+    Makes a version unless no row was loaded since the last one. Jurisdictions that no new row
+    touches keep the population they were stored with.
+    """
+    loaded = F.col("ingested_at").cast("timestamp_ntz")
+    fresh, mark = reports, store.loaded_through()
+    if mark is not None:
+        fresh = fresh.where(loaded > F.lit(str(mark)).cast("timestamp_ntz"))
+    if through is not None:
+        fresh = fresh.where(loaded <= F.lit(through).cast("timestamp_ntz"))
+    newest = fresh.agg(F.max(loaded)).first()[0]
+    if newest is None:
+        return store.read()
+    new = jurisdiction_day_totals(distinct_jurisdiction_rows(fresh)).select(*DAY_KEYS, *MEASURES).persist()
+    touched = new.select(*KEYS).distinct()
+    buckets = [r[0] for r in touched.select(store.bucket()).distinct().collect()]
+    old = store.read(buckets=buckets)
+    earlier = old.join(touched, KEYS, "left_semi").select(*DAY_KEYS, *MEASURES)
+    totals = earlier.unionByName(new).groupBy(*DAY_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    series = totals.join(jurisdiction_populations(population, crosswalk), KEYS, "left")
+    trends = all_county_trends(add_trends(series, KEYS, "report_date", MEASURES, "population", COUNTY_NAMES))
+    store.replace(old.join(touched, KEYS, "left_anti").unionByName(trends), buckets, newest)
+    new.unpersist()
+    return store.read()
+
+
+def store_past_versions(
+    store: BucketStore, reports: DataFrame, population: DataFrame, crosswalk: DataFrame, times: list[dt.datetime]
+) -> None:
+    """Give an empty store the versions that refreshes at past ``times`` (ascending) would have made.
+
+    All versions are computed together from one scan: a day's totals are kept as the states they
+    went through, and each version takes the state of its time, for the buckets that rows
+    loaded since the time before touch. A time without any newly loaded row gets no version.
+    """
+    if store.versions():
+        raise ValueError(f"{store.table_dir} has versions already")
+    loaded = F.col("ingested_at").cast("timestamp_ntz")
+    ends = F.from_json(F.lit(json.dumps([str(t) for t in times])), "array<string>").cast("array<timestamp_ntz>")
+    marks = {
+        r["_v"]: r["_mark"]
+        for r in reports.select(loaded.alias("_at"), ends.alias("_ends"))
+        .groupBy(F.size(F.filter("_ends", lambda end: end < F.col("_at"))).alias("_v"))
+        .agg(F.max("_at").alias("_mark"))
+        .collect()
+        if r["_v"] < len(times)
+    }
+    rows = with_jurisdiction_keys(distinct_jurisdiction_rows(reports), [*MEASURES, loaded.alias("_at"), ends.alias("_ends")])
+    rows = rows.withColumn("_v", F.size(F.filter("_ends", lambda end: end < F.col("_at")))).where(F.col("_v") < len(times))
+    loads = rows.groupBy(*DAY_KEYS, "_v").agg(*[F.sum(m).alias(m) for m in MEASURES]).persist()
+    touched = loads.select("_v", store.bucket().alias("bucket")).distinct().persist()
+    day = Window.partitionBy(*DAY_KEYS).orderBy("_v")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("_v").over(day) - 1, F.lit(len(times) - 1))
+    states = loads.withColumns({"_until": until, **{m: F.sum(m).over(so_far) for m in MEASURES}})
+    held = states.withColumns({"_v": F.explode(F.sequence("_v", "_until")), "bucket": store.bucket()}).drop("_until")
+    series = held.join(touched, ["_v", "bucket"], "left_semi").join(jurisdiction_populations(population, crosswalk), KEYS, "left")
+    trends = add_trends(series, ["_v", "bucket", *KEYS], "report_date", MEASURES, "population", COUNTY_NAMES)
+    store.add_all(all_county_trends(trends, carry=["_v", "bucket"]), "_v", touched, marks)
+    for table in (touched, loads):
+        table.unpersist()
+
+
+def version_changes(store: BucketStore) -> DataFrame:
+    """What each version changed: its ``rows``, and how many were ``added`` or ``changed``.
+
+    Also returns ``version``, ``loaded_through`` and ``jurisdictions``, those with an added or changed
+    row. Every bucket ever written is read once, however many versions share it. Meant for a
+    table that was only refreshed: after ``restore``, rows written before it are not compared again.
     """
-    loaded = F.col("ingested_at")
-    stored = read_stored(spark, table_dir)
-    versions = _versions(spark, table_dir)
-    version = versions[-1][0] + 1 if versions else 0
-    limit = F.lit(through).cast("timestamp_ntz") if through else None
-    upto = reports if limit is None else reports.where(loaded <= limit)
-    if through is None:
-        new_mark = reports.agg(F.max("ingested_at")).first()[0]
-    else:
-        new_mark = upto.agg(F.max("ingested_at")).first()[0]
-    if stored is None:
-        table = _trends(upto, population, crosswalk).select(*STORED_COLUMNS)
-    else:
-        old_mark = stored.select("loaded_through").limit(1).first()
-        old_mark = old_mark[0] if old_mark else None
-        if old_mark is not None and (new_mark is None or new_mark <= old_mark):
-            return stored.drop("loaded_through")
-        fresh = upto if old_mark is None else upto.where(loaded > F.lit(old_mark))
-        touched_rows = fresh.where(
-            (F.col("country_region") == "US") & F.col("admin2").isNotNull() & F.col("province_state").isNotNull()
-        ).select(*KEYS)
-        touched = with_folded_names(touched_rows.distinct(), KEYS).select(
-            F.col("norm_admin2").alias("admin2"), F.col("norm_province_state").alias("province_state")
-        ).distinct()
-        # the touched jurisdictions' report rows up to the new watermark, keyed like the totals
-        report_keys = with_folded_names(upto, KEYS).join(
-            touched.select(F.col("admin2").alias("norm_admin2"), F.col("province_state").alias("norm_province_state")),
-            ["norm_admin2", "norm_province_state"],
-            "left_semi",
-        ).drop("norm_admin2", "norm_province_state")
-        recomputed = _trends(report_keys, population, crosswalk).select(*STORED_COLUMNS)
-        kept = stored.drop("loaded_through").join(touched, KEYS, "left_anti")
-        table = kept.unionByName(recomputed)
-    out = f"{table_dir.rstrip('/')}/v={version}-{uuid.uuid4().hex}"
-    table.withColumn("loaded_through", F.lit(new_mark).cast("timestamp_ntz")).write.parquet(out)
-    return read_stored(spark, table_dir).drop("loaded_through")
-
-
-# Watermarks of the staged refreshes the runner performs: an initial build, one partial
-# refresh, then everything loaded.
-STAGES = ("2020-06-01 00:00:00", "2020-10-01 00:00:00", None)
-
-
-def run_incremental_trends_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build at a first watermark, refresh in steps to the end, return the stored table."""
+    versions = store.lists().groupBy("version").agg(F.max("loaded_through").alias("loaded_through"))
+    path = F.concat("folder", F.lit("/bucket="), "bucket")
+    written = [r[0] for r in store.lists().where("folder is not null").select(path).distinct().collect()]
+    if not written:
+        none = [F.lit(0).cast("long").alias(c) for c in ("rows", "added", "changed", "jurisdictions")]
+        return versions.select("version", "loaded_through", *none)
+    version = F.regexp_extract("_metadata.file_path", r"/version=(\d+)[-/]", 1).cast("int")
+    found = store.spark.read.schema(store.schema).parquet(*written)
+    rows = found.select(*DAY_KEYS, version.alias("version"), F.struct(*found.columns).alias("_row"))
+    before = F.lag("_row").over(Window.partitionBy(*DAY_KEYS).orderBy("version"))
+    news = rows.withColumn("_before", before).where(~F.col("_row").eqNullSafe(F.col("_before")))
+    counts = news.groupBy("version").agg(
+        F.count_if(F.col("_before").isNull()).alias("added"),
+        F.count_if(F.col("_before").isNotNull()).alias("changed"),
+        F.count_distinct(*KEYS).alias("jurisdictions"),
+    )
+    known = versions.join(counts, "version", "left").fillna(0, ["added", "changed", "jurisdictions"])
+    # one row per version
+    total = F.sum("added").over(Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return known.select("version", "loaded_through", total.alias("rows"), "added", "changed", "jurisdictions")
+
+
+def refresh_folder(spark: SparkSession, data_dir: str, table_dir: str) -> None:
+    """Refresh the stored trend table of a folder from the reports of a data folder."""
     t = Tables(spark, data_dir)
-    table_dir = fresh_dir(spark, "incremental_trends_refresh")
-    out = None
-    for through in STAGES:
-        out = refresh_trends(spark, table_dir, t.daily_reports, t.county_population, t.county_crosswalk, through)
-    return out
+    refresh_trends(trend_store(spark, table_dir), t.daily_reports, t.county_population, t.county_crosswalk)

@@ -55,7 +55,6 @@ def test_report_scan_prunes_columns(spark, mid_dir):
 WRITING_RUNNERS = {
     "load_daily_reports_partitioned",
     "resume_report_load",
-    "incremental_trends_refresh",
     "upsert_report_revisions",
 }
 

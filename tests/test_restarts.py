@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from countywise.plans.jurisdictions import all_county_trend_columns
-from countywise.plans.refresh import STORED_COLUMNS, refresh_trends
+from countywise.plans.jurisdictions import all_county_trend_columns, all_county_trends
+from countywise.plans.refresh import refresh_trends, store_past_versions, trend_store, version_changes
 from countywise.settings import shared_root
+from countywise.sources.bucket_store import BucketStore
 from countywise.sources.loads import resume_report_load
 from countywise.sources.report_lines import parse_report_lines
 from countywise.sources.sinks import committed_subfolders
@@ -22,21 +25,64 @@ def _rows(df, cols=None):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_refresh_ignores_an_uncommitted_version(spark, small_dir):
+def test_refreshes_in_steps_equal_one_pass_also_after_a_stop(spark, small_dir, monkeypatch):
     t = Tables(spark, small_dir)
-    table_dir = f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}"
-    refresh_trends(spark, table_dir, t.daily_reports, t.county_population, t.county_crosswalk, "2020-07-01 00:00:00")
-    # what a stop in the middle of writing the next version leaves: rows but no marker
-    junk = t.daily_reports.limit(5).select("admin2", "province_state")
-    junk.write.parquet(f"{table_dir}/v=1-{uuid.uuid4().hex}")
-    for root, _, names in os.walk(table_dir.replace("file:", "")):
-        for n in names:
-            if n == "_SUCCESS" and "/v=1-" in root:
-                os.remove(os.path.join(root, n))
-    refresh_trends(spark, table_dir, t.daily_reports, t.county_population, t.county_crosswalk, "2020-10-01 00:00:00")
-    out = refresh_trends(spark, table_dir, t.daily_reports, t.county_population, t.county_crosswalk, None)
-    expected = all_county_trend_columns(t.daily_reports, t.county_population, t.county_crosswalk)
-    assert _rows(out, STORED_COLUMNS) == _rows(expected, STORED_COLUMNS)
+    inputs = t.daily_reports, t.county_population, t.county_crosswalk
+    store = trend_store(spark, f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}", buckets=5)
+    refresh_trends(store, *inputs, "2020-07-01 00:00:00")
+    first = _rows(store.read())
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(BucketStore, "_commit", stopped)  # its rows are written, its version is not
+    with pytest.raises(KeyboardInterrupt):
+        refresh_trends(store, *inputs, "2020-10-01 00:00:00")
+    monkeypatch.undo()
+    assert store.versions() == [0] and _rows(store.read()) == first
+    refresh_trends(store, *inputs, "2020-10-01 00:00:00")
+    out = refresh_trends(store, *inputs)
+    assert _rows(out) == _rows(all_county_trends(all_county_trend_columns(*inputs)))
+    # earlier versions stay readable and can be brought back; nothing new makes no version
+    refresh_trends(store, *inputs)
+    assert store.versions() == [0, 1, 2] and _rows(store.read(0)) == first
+    store.restore(0)
+    assert _rows(store.read()) == first
+    assert _rows(refresh_trends(store, *inputs)) == _rows(out)
+
+
+def test_past_versions_made_at_once_equal_refreshes_at_those_times(spark, small_dir):
+    t = Tables(spark, small_dir)
+    inputs = t.daily_reports, t.county_population, t.county_crosswalk
+    times = [dt.datetime(2019, 1, 1), *[dt.datetime(2020, m, 3, 4, 5) for m in (4, 7, 12)], dt.datetime(2030, 1, 1)]
+    root = f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}"
+    once, steps = trend_store(spark, f"{root}/once", buckets=4), trend_store(spark, f"{root}/steps", buckets=4)
+    store_past_versions(once, *inputs, times)
+    for time in times:
+        refresh_trends(steps, *inputs, str(time))
+    assert once.versions() == [1, 2, 3, 4] and steps.versions() == [0, 1, 2, 3]
+    for version in steps.versions():
+        assert _rows(once.read(version + 1)) == _rows(steps.read(version))
+    changes = ["rows", "added", "changed", "jurisdictions", "loaded_through"]
+    assert _rows(version_changes(once), changes) == _rows(version_changes(steps), changes)
+
+
+def test_a_refresh_writes_only_the_buckets_it_touches(spark, small_dir):
+    t = Tables(spark, small_dir)
+    store = trend_store(spark, f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}")
+    refresh_trends(store, t.daily_reports, t.county_population, t.county_crosswalk)
+    late = t.daily_reports.where("admin2 = 'Loudoun' and confirmed > 0").limit(1)
+    late = late.withColumns({"ingested_at": F.lit("2022-01-01").cast("timestamp_ntz"), "sub_area": F.lit("late")})
+    before = store.read().persist()
+    before.count()
+    refresh_trends(store, late, t.county_population, t.county_crosswalk)
+    folders = store.lists().groupBy("bucket").agg(F.count_distinct("folder").alias("n")).where("n > 1")
+    assert folders.count() == 1
+    changed = store.read().exceptAll(before).select("admin2").distinct().collect()
+    assert [r.admin2 for r in changed] == ["loudoun"]
+    found = [tuple(r)[2:] for r in version_changes(store).orderBy("version").collect()]
+    days = before.count()
+    assert found[0][:3] == (days, days, 0) and found[1] == (days, 0, store.read().exceptAll(before).count(), 1)
 
 
 def test_resumed_load_after_a_stopped_commit(spark, small_dir):
