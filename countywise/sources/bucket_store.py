@@ -82,7 +82,8 @@ class BucketStore:
         if buckets:
             folder = f"{self.table_dir}/data/version={version}-{uuid.uuid4().hex}"
             dealt = rows.withColumn("bucket", self.bucket())
-            dealt.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+            # a bucket larger than a task should write is split by adaptive execution
+            dealt.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
             folders |= {b: folder if path_exists(self.spark, f"{folder}/bucket={b}") else None for b in buckets}
         self._commit(version, folders, loaded_through)
         return version
@@ -95,7 +96,7 @@ class BucketStore:
         """
         folder = f"{self.table_dir}/data/{uuid.uuid4().hex}"
         named = rows.withColumnRenamed(number, "version")
-        named.repartition("version", "bucket").write.partitionBy("version", "bucket").parquet(folder)
+        named.hint("rebalance", F.col("version"), F.col("bucket")).write.partitionBy("version", "bucket").parquet(folder)
         replaced: dict[int, list[int]] = {}
         for version, bucket in touched.select(number, "bucket").collect():
             replaced.setdefault(version, []).append(bucket)
