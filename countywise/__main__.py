@@ -26,7 +26,7 @@ from countywise.sources.sinks import SqlTarget
 
 PLAN_MODULES = [
     "analytics", "forecast", "full_history", "history", "jurisdictions", "loading", "manifest", "nearby",
-    "population", "quality", "regional", "reproduction", "revisions",
+    "outbreaks", "population", "quality", "regional", "reproduction", "revisions", "suggestions",
 ]
 
 #: Jobs that write to a target of their own kind instead of returning a result.

@@ -28,18 +28,25 @@ from countywise.sources.tables import Tables
 EARTH_RADIUS_KM = 6371.0
 
 
+def last_place() -> Column:
+    """Aggregate: where a jurisdiction lies, as ``south`` and ``west`` (negated degrees), or NULL.
+
+    The row loaded last among those with valid coordinates decides (ties: smallest latitude,
+    then longitude).
+    """
+    on_earth = F.col("lat").between(-90, 90) & F.col("long_").between(-180, 180)
+    return F.max(F.when(on_earth, F.struct("ingested_at", (-F.col("lat")).alias("south"), (-F.col("long_")).alias("west"))))
+
+
 def located_new_cases(reports: DataFrame, as_of: Column, days: int = 14) -> DataFrame:
     """Per jurisdiction: new cases over the ``days`` ending at ``as_of``, and its location.
 
-    The location is that of the row loaded last among those with valid coordinates (ties:
-    smallest latitude, then longitude); NULL when there is none.
+    The location is that of ``last_place``.
     """
     rows = with_jurisdiction_keys(
         distinct_jurisdiction_rows(reports), ["confirmed", "ingested_at", "lat", "long_"]
     )
-    on_earth = F.col("lat").between(-90, 90) & F.col("long_").between(-180, 180)
-    place = F.when(on_earth, F.struct("ingested_at", (-F.col("lat")).alias("south"), (-F.col("long_")).alias("west")))
-    daily = rows.groupBy(*DAY_KEYS).agg(F.sum("confirmed").alias("confirmed"), F.max(place).alias("_place"))
+    daily = rows.groupBy(*DAY_KEYS).agg(F.sum("confirmed").alias("confirmed"), last_place().alias("_place"))
     before = F.lag("confirmed").over(series_window(KEYS, "report_date"))
     recent = F.col("report_date").between(F.date_sub(as_of, days - 1), as_of)
     return (
@@ -53,16 +60,12 @@ def located_new_cases(reports: DataFrame, as_of: Column, days: int = 14) -> Data
     )
 
 
-def area_sums(places: DataFrame, values: list[str], radius_km: float) -> DataFrame:
-    """For every distinct location of ``places``: how many lie within the radius, and their sums.
+def places_within(spots: DataFrame, radius_km: float) -> DataFrame:
+    """Every row of ``spots`` beside each location (``_lat``, ``_long``) it is within the radius of.
 
-    ``places`` has ``lat`` and ``long_`` in degrees, neither NULL. Places that share a location are
-    added up first, so a location with very many of them is one point of the search.
-    Returns ``lat``, ``long_``, ``members`` and ``area_<value>``.
+    ``spots`` has one row per ``lat`` and ``long_`` in degrees, neither NULL. A location is within
+    its own radius, and of two locations either both or none is within the other's.
     """
-    spots = places.groupBy("lat", "long_").agg(
-        F.count(F.lit(1)).alias("members"), *[F.sum(v).alias(v) for v in values]
-    )
     # the straight line through the sphere that spans the radius, a little longer against rounding
     width = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-6) + 1e-9
     lat, long_ = F.radians("lat"), F.radians("long_")
@@ -75,8 +78,20 @@ def area_sums(places: DataFrame, values: list[str], radius_km: float) -> DataFra
     half_lat, half_long = F.radians(F.col("lat") - F.col("_lat")) / 2, F.radians(F.col("long_") - F.col("_long")) / 2
     haversine = F.pow(F.sin(half_lat), 2) + F.cos(F.radians("lat")) * F.cos(F.radians("_lat")) * F.pow(F.sin(half_long), 2)
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
-    near = centres.join(celled, list(axes)).where(distance <= radius_km)
-    return near.groupBy(F.col("_lat").alias("lat"), F.col("_long").alias("long_")).agg(
+    return centres.join(celled, list(axes)).where(distance <= radius_km).drop(*axes)
+
+
+def area_sums(places: DataFrame, values: list[str], radius_km: float) -> DataFrame:
+    """For every distinct location of ``places``: how many lie within the radius, and their sums.
+
+    ``places`` has ``lat`` and ``long_`` in degrees, neither NULL. Places that share a location are
+    added up first, so a location with very many of them is one point of the search.
+    Returns ``lat``, ``long_``, ``members`` and ``area_<value>``.
+    """
+    spots = places.groupBy("lat", "long_").agg(
+        F.count(F.lit(1)).alias("members"), *[F.sum(v).alias(v) for v in values]
+    )
+    return places_within(spots, radius_km).groupBy(F.col("_lat").alias("lat"), F.col("_long").alias("long_")).agg(
         F.sum("members").alias("members"), *[F.sum(v).alias(f"area_{v}") for v in values]
     )
 
