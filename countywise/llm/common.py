@@ -7,7 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countywise.settings import fresh_dir
+from countywise.sources.checkpoints import stored
+
+__all__ = ["LOWER_BYTES", "join_salted", "lower_ascii", "plain_names", "stored", "unused_name"]
 
 #: Maps A-Z to a-z and leaves every other byte, so UTF-8 text keeps its length.
 LOWER_BYTES = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -22,16 +24,6 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
-
-    Cuts the lineage: later jobs reread the files, also after an executor is lost.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = 32) -> DataFrame:
     """Left-join ``rows`` to a small ``table`` with one row per ``key``, safe for hot keys.
 
