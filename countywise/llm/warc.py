@@ -74,14 +74,31 @@ def write_archive(out: BinaryIO, records: list[bytes]) -> None:
         out.write(packer.compress(record))
 
 
+def _whole_frame(packed: bytes) -> bytes:
+    """The content of one compressed frame that is all of ``packed``."""
+    frame = zstandard.ZstdDecompressor().decompressobj()
+    try:
+        content = frame.decompress(packed)
+    except zstandard.ZstdError as error:
+        raise DamagedArchive(f"the compressed dictionary can't be read: {error}") from error
+    if not frame.eof or frame.unused_data:
+        raise DamagedArchive("the compressed dictionary isn't one whole frame")
+    return content
+
+
 def read_archive(data: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive, one per frame."""
+    """The records of an archive, one per frame.
+
+    The dictionary in its leading skippable frame may itself be compressed.
+    """
     head, trained = data.read(8), None
     if len(head) == 8 and struct.unpack("<II", head)[0] == DICTIONARY_FRAME:
         size = struct.unpack("<II", head)[1]
         content = data.read(size)
         if len(content) != size:
             raise DamagedArchive("the dictionary frame is cut short")
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = _whole_frame(content)
         trained, head = zstandard.ZstdCompressionDict(content), b""
     opener, waiting = zstandard.ZstdDecompressor(dict_data=trained), head
     while True:
