@@ -8,6 +8,7 @@ each domain match their targets. Everything is built-in Spark functions.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -67,42 +68,53 @@ def domain_posteriors(forms: DataFrame, labelled: DataFrame, domains: list[str])
     return F.transform(scores, lambda s: 1 / F.aggregate(scores, F.lit(0.0), lambda total, o: total + F.exp(F.least(o - s, F.lit(700.0)))))
 
 
-def _dot(row: Column, by: np.ndarray) -> Column:
-    return sum((row[i] * float(x) for i, x in enumerate(by)), F.lit(0.0))
+def _rate(above: list[Column], moves: list[np.ndarray]) -> Column:
+    """A document's rate after ``moves``: each shifts it by what ``above`` says, then back to one at least."""
+    taken = F.array(*[F.array(*[F.lit(float(x)) for x in move]) for move in moves]).cast("array<array<double>>")
 
+    def moved(rate: Column, move: Column) -> Column:
+        return F.greatest(F.lit(1.0), rate - sum((move[i] * x for i, x in enumerate(above)), F.lit(0.0)))
 
-def fit_rates(members: DataFrame, share: np.ndarray, tolerance: float = 1e-6, steps: int = 50) -> Column:
+    return F.aggregate(taken, F.lit(1.0), moved)
+
+
+def fit_rates(members: DataFrame, share: np.ndarray, tolerance: float = 1e-6, steps: int = 300) -> Column:
     """A rate of at least one per document so that domains have their ``share`` of expected tokens.
 
-    ``members`` has ``tokens`` and ``posterior``. Of all such rates, those nearest to one are
-    taken, by squares weighted with tokens; the total grows as far as that needs. They are
-    one plus a weighted sum of what a document's posterior has above ``share``, or one where
-    that sum is negative. Newton steps find the weights; each needs one aggregate over all documents.
-    Shares beyond what repeating any document can give are not met.
+    ``members`` has ``tokens`` and ``posterior``. Projected gradient descent on the squared miss,
+    the expected tokens of each domain beyond its share: all rates start at one, and every
+    step moves them against the gradient and lifts those below one back to it. A step's length
+    comes from how far the last one moved the rates and the miss. Documents with one posterior
+    share their rate, so they are added up first, and a step is one aggregate over those sums.
+    Two domains take a few steps, five often more than a hundred.
+    Warns when the shares stay out of reach, as when no document is likely to be of a domain.
     """
-    k = len(share)
-    weights, tried, lowest = np.zeros(k), np.zeros(k), np.inf
+    alike = stored(members.groupBy("posterior").agg(F.sum("tokens").alias("tokens")), "posteriors")
     above = [F.col("posterior")[i] - float(x) for i, x in enumerate(share)]
-    for _ in range(steps):
-        more = _dot(F.array(*above), tried)
-        repeated = F.greatest(F.lit(0.0), more)
-        sums = members.agg(
-            F.sum(F.col("tokens") * (repeated * repeated / 2 + more)),
-            F.sum(F.col("tokens") * (1 + repeated)),
-            *[F.sum(F.col("tokens") * (1 + repeated) * x) for x in above],
-            *[F.sum(F.when(more >= 0, F.col("tokens") * x * y).otherwise(0.0)) for x in above for y in above],
+    moves, last = [], None
+    while True:
+        now = alike.select("tokens", *[x.alias(f"above{i}") for i, x in enumerate(above)],
+                           _rate(above, moves).alias("rate"), _rate(above, moves[:-1]).alias("before"))
+        parts = [F.col(f"above{i}") for i in range(len(share))]
+        sums = now.agg(
+            F.sum(F.col("tokens") * F.col("rate")),
+            F.sum(F.col("tokens") * (F.col("rate") - F.col("before")) ** 2),
+            F.sum(F.col("tokens") * sum(x * x for x in parts)),
+            *[F.sum(F.col("tokens") * F.col("rate") * x) for x in parts],
         ).first()
-        value, total, *rest = [x or 0.0 for x in sums]
-        if value > lowest + 1e-9 * abs(lowest):
-            tried = (weights + tried) / 2
-            continue
-        weights, lowest = tried, value
-        miss, overlap = np.array(rest[:k]), np.array(rest[k:]).reshape(k, k)
-        move = np.linalg.pinv(overlap, rcond=1e-9) @ miss
-        if np.abs(miss).max() <= tolerance * total or not move.any():
+        total, moved, spread, *miss = [x or 0.0 for x in sums]
+        miss = np.array(miss)
+        if np.abs(miss).max() <= tolerance * total:
+            break
+        turned = spread if last is None else ((miss - last) ** 2).sum()
+        length = (1.0 if last is None else moved) / turned if turned else 0.0
+        if not length or len(moves) == steps:
+            reached = np.round(share + miss / total, 6).tolist()
+            warnings.warn(f"domains get the shares {reached} of expected tokens, not {share.tolist()}", stacklevel=2)
             break
-        tried = weights - move
-    return F.greatest(F.lit(1.0), 1 + _dot(F.array(*above), weights))
+        moves.append(length * miss)
+        last = miss
+    return _rate(above, moves)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
