@@ -17,7 +17,7 @@ class Kind:
     """One kind of personal data.
 
     ``hint`` is a cheap pattern that every text with a match contains; ``score`` is a
-    confirmed span's score without context; ``context`` lists words that raise it.
+    confirmed span's score without context; ``context`` lists words that raise it halfway to one.
     """
 
     name: str
@@ -89,6 +89,14 @@ KINDS = (
         0.8,
         "iban|bank|account|konto|compte|cuenta",
     ),
+    # random-looking strings are mostly harmless (checksums, file names): only context makes them a secret
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}",
+        r"[A-Za-z0-9_+/-]{16}",
+        0.3,
+        r"(?:[a-z0-9]+[_-])*(?:secret|token|passw|pwd|credential|auth|bearer|api[ _-]?key|(?:access|private)[ _-]?key|key[\"' ]*[=:])",
+    ),
 )
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -135,6 +143,8 @@ def confirmed(kind: str, match: Column) -> Column:
         return n.between(8, 15)
     if kind == "iban":
         return passes_mod97(match)
+    if kind == "secret":
+        return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     return F.lit(True)
 
 

@@ -8,11 +8,14 @@ import math
 import os
 import random
 import re
+import struct
+import warnings
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -275,3 +278,56 @@ def test_repeated_query_rows_are_searched_once(spark):
     rows = [(0, [1.0, 0.0])] * 2 + [(i, [float(i), 1.0]) for i in range(1, 9)]
     found = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=5)
     assert [r.vec_id for r in found.orderBy("rank").collect()] == [8, 7, 6, 5, 4]
+
+
+def test_archives_with_a_compressed_dictionary():
+    def page(i):
+        body = f"<p>made-up page {i} {'with much in common ' * 3}</p>".encode() * 3
+        return {"page_id": i, "url": f"u{i}", "payload": body, "digest": hashlib.sha256(body).hexdigest(), "refers_to": None}
+
+    records, out = [warc.record_bytes(page(i), "2020-01-01T00:00:00Z") for i in range(500)], io.BytesIO()
+    warc.write_archive(out, records)
+    frame, size = struct.unpack("<II", out.getvalue()[:8])
+    assert frame == warc.DICTIONARY_FRAME
+    plain, rest = out.getvalue()[8 : 8 + size], out.getvalue()[8 + size :]
+
+    def archive(dictionary):
+        return io.BytesIO(struct.pack("<II", frame, len(dictionary)) + dictionary + rest)
+
+    packed = zstandard.ZstdCompressor().compress(plain)
+    assert list(warc.read_archive(archive(packed))) == records
+    for damaged in (packed[:-9], packed + b"x", packed[:9] + b"\xff" * 40):
+        with pytest.raises(warc.DamagedArchive):
+            list(warc.read_archive(archive(damaged)))
+
+
+def test_rates_for_many_domains(spark):
+    pick = np.random.default_rng(8)
+    rows = [(int(pick.integers(1, 900)), p.tolist()) for p in pick.dirichlet([0.3] * 4, 400)] + [(0, [0.25] * 4)]
+    members = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    share = np.array([0.35, 0.3, 0.2, 0.15])
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        got = members.select("tokens", "posterior", mixing.fit_rates(members, share).alias("rate")).collect()
+    weight = np.array([r.tokens * r.rate for r in got])
+    assert min(r.rate for r in got) == 1
+    assert weight @ np.array([r.posterior for r in got]) / weight.sum() == pytest.approx(share, abs=1e-5)
+
+
+def test_shares_out_of_reach_are_reported(spark):
+    members = spark.createDataFrame([(10, [0.2, 0.8]), (5, [0.3, 0.7])], "tokens long, posterior array<double>")
+    with pytest.warns(UserWarning, match="expected tokens"):
+        rate = mixing.fit_rates(members, np.array([0.9, 0.1]))
+    assert all(r[0] >= 1 for r in members.select(rate).collect())
+
+
+def test_secrets_are_told_by_the_words_beside_them(spark):
+    # made-up keys; the same strings without such words are checksums or names
+    keys = ["9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "Zx81-qwerty_09ABCdef", "c2VjcmV0LXZhbHVlLTEyMw=="]
+    before = ['token = "', "API_KEY=", "my password is ", "Authorization: Bearer ", "client-secret: '", 'the key: "']
+    plain = ["commit ", "the monkey file ", "keyboard layout ", "sha1 of the archive: "]
+    texts = [f"é {b}{k}\" and more" for b in before + plain for k in keys] + ["token " + "a" * 40, "token " + "1" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"] for r in pii.find_personal_data(docs).collect()}
+    wanted = len(before) * len(keys)
+    assert got == {i: [keys[i % len(keys)]] if i < wanted else [] for i in range(len(texts))}
