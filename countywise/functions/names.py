@@ -14,6 +14,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+#: What counts as white space around a name: blanks, tabs, line ends and no-break spaces.
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
+
+def stripped(col: Column | str) -> Column:
+    """A name without white space of any kind around it."""
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
+
+
 def name_key(col: Column | str) -> Column:
     """Case- and outer-space-insensitive form of a name."""
     return F.lower(F.trim(_c(col)))

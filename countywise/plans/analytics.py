@@ -130,12 +130,13 @@ def case_fatality_latest(totals: DataFrame) -> DataFrame:
 def doubling_time_fit(totals: DataFrame, days: int = 14, min_points: int = 7) -> DataFrame:
     """Least-squares growth rate of ln(confirmed) over each report day's trailing window.
 
-    The slope comes from running sums over a calendar-range window; it does not depend
-    on where x is centred, so days since the window's last day and plain day numbers
-    give the same slope.
+    The slope comes from running sums over a calendar-range window and does not depend on
+    where days are counted from; they count from the jurisdiction's first, since squares of
+    large day numbers would cost digits.
     """
+    since_first = _day_number() - F.min(_day_number()).over(Window.partitionBy(*KEYS))
     rows = totals.where(F.col("confirmed") > 0).select(
-        *KEYS, "report_date", _day_number().cast("double").alias("x"), F.ln(F.col("confirmed")).alias("y")
+        *KEYS, "report_date", since_first.cast("double").alias("x"), F.ln(F.col("confirmed")).alias("y")
     )
     w = Window.partitionBy(*KEYS).orderBy(_day_number()).rangeBetween(-(days - 1), 0)
     sums = rows.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.functions.dates import date_from_parts, format_day
-from countywise.functions.names import canonical_name, fold_unicode, with_folded_names
+from countywise.functions.names import canonical_name, fold_unicode, stripped, with_folded_names
 from countywise.operators.aggregates import distinct_rows
 from countywise.operators.filters import scan_period
 from countywise.operators.joins import restrict_to_entities
@@ -73,19 +73,24 @@ def latest_report_lines(reports: DataFrame) -> DataFrame:
 
 
 def normalize_report_names(reports: DataFrame) -> DataFrame:
-    """One canonical spelling and clean code list per stored jurisdiction spelling."""
+    """One canonical spelling and clean code list per stored jurisdiction spelling.
+
+    Spellings are one name when jurisdiction, state and country agree but for white space
+    around them, case and Unicode composition.
+    """
     clean_fips = F.regexp_replace(F.col("fips"), r"\.0$", "")
     spellings = reports.groupBy("admin2", "province_state", "country_region").agg(
         F.count(F.lit(1)).alias("rows"), F.collect_set(clean_fips).alias("_fips")
     )
     keyed = spellings.withColumns(
         {
-            "_g_admin2": canonical_name("admin2"),
-            "_g_state": canonical_name("province_state"),
-            "_nfc": fold_unicode(F.trim(F.col("admin2"))),
+            "_g_admin2": canonical_name(stripped("admin2")),
+            "_g_state": canonical_name(stripped("province_state")),
+            "_g_country": canonical_name(stripped("country_region")),
+            "_nfc": fold_unicode(stripped("admin2")),
         }
     )
-    group = Window.partitionBy("_g_admin2", "_g_state", "country_region")
+    group = Window.partitionBy("_g_admin2", "_g_state", "_g_country")
     best = F.min_by(F.col("_nfc"), F.struct((-F.col("rows")).alias("r"), F.col("_nfc").alias("n"))).over(group)
     return keyed.select(
         "admin2",
@@ -186,9 +191,8 @@ def population_coverage(totals: DataFrame, population: DataFrame, crosswalk: Dat
 def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per state and report day: the fraction of the state's mapped jurisdictions reporting.
 
-    The (state, day) frame is each state's calendar between the first and last report
-    day overall (two scalar subqueries), kept to days that occur in the data, so no
-    product of two tables is formed.
+    Every state gets each day that occurs in the data. These days are one scalar subquery, a
+    list no longer than the calendar, so a stray date far off adds one row per state.
     """
     expected = (
         crosswalk.where(F.col("admin2").isNotNull())
@@ -196,12 +200,8 @@ def coverage_by_state(totals: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .distinct()
     )
     per_state = expected.groupBy("province_state").agg(F.count(F.lit(1)).alias("expected"))
-    days = totals.select("report_date").distinct()
-    # first and last report day overall are scalar subqueries, computed once
-    span = days.agg(F.struct(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))).scalar()
-    frame = per_state.select(
-        "province_state", "expected", F.explode(F.sequence(span["lo"], span["hi"])).alias("report_date")
-    ).join(days, "report_date", "left_semi")
+    days = totals.select("report_date").distinct().agg(F.collect_set("report_date")).scalar()
+    frame = per_state.select("province_state", "expected", F.explode(days).alias("report_date"))
     reporting = (
         totals.select(*KEYS, "report_date")
         .join(expected, KEYS, "left_semi")

@@ -117,8 +117,7 @@ def revision_impact(reports: DataFrame, revisions: DataFrame) -> DataFrame:
 def duplicate_revision_deliveries(revisions: DataFrame) -> DataFrame:
     """Corrections delivered more than once under different revision ids.
 
-    The id list is the result itself, so it is gathered per group of copies; the groups
-    are first reduced to copies that exist at least twice.
+    The id list is the result itself, so ids are gathered per group of copies; groups of one go.
     """
     payload = [c for c in revisions.columns if c != "revision_id"]
     groups = revisions.groupBy(*payload).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countywise.functions.dates import date_from_parts, format_day
 from countywise.functions.rates import per_capita
+from countywise.plans import quality
 from countywise.plans.population import entity_denominators
 from countywise.plans.regional import regional_trends, union_entity_series
 from countywise.spec import NameRule, TrendSpec
@@ -131,3 +133,20 @@ def test_renamed_measure_gives_same_values_under_generated_names(spark):
     gen = a.select("admin2", F.col("confirmed_rate_change").alias("changePerM"),
                    F.col("confirmed_rate_mean").alias("movingAveragePerM"))
     assert keyed.exceptAll(gen).count() == 0
+
+
+def test_spellings_differing_in_white_space_or_country_case_are_one_name(spark):
+    # made-up spellings of one jurisdiction, and one elsewhere
+    names = [("Lee", "Ohio", "US"), ("Lee", "Ohio", "US"), ("lee\t", "\u00a0Ohio", "us "), ("LEE", "Ohio", "Canada")]
+    reports = spark.createDataFrame([(*n, f"{i}.0") for i, n in enumerate(names)], "admin2 string, province_state string, country_region string, fips string")
+    got = {(r.admin2, r.country_region): (r.canonical_admin2, r.fips_values) for r in quality.normalize_report_names(reports).collect()}
+    assert got == {("Lee", "US"): ("Lee", ["0", "1", "2"]), ("lee\t", "us "): ("Lee", ["0", "1", "2"]), ("LEE", "Canada"): ("LEE", ["3"])}
+
+
+def test_a_stray_date_adds_one_day_of_coverage(spark):
+    days = [("lee", "ohio", dt.date(2020, 5, 1)), ("lee", "ohio", dt.date(9999, 1, 1))]
+    totals = spark.createDataFrame(days, "admin2 string, province_state string, report_date date")
+    crosswalk = spark.createDataFrame([("Lee", "Ohio"), ("Ross", "Ohio")], "admin2 string, stname string")
+    got = quality.coverage_by_state(totals, crosswalk).collect()
+    assert {(r.report_date, r.expected, r.reporting, r.coverage) for r in got} == {(d[2], 2, 1, 0.5) for d in days}
+    assert len(got) == 2
