@@ -75,14 +75,23 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_tokens: int = 2048) -> DataFrame:
-    """Tokenize whole documents and cut them into pieces of at most ``max_tokens``.
+def token_pieces(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int = 1,
+    max_tokens: int = 2048,
+    max_loss_tokens: int | None = None,
+    prompt: str | None = None,
+) -> DataFrame:
+    """Tokenize whole documents and cut them into pieces within both limits.
 
     Every document ends with ``end_id``, so a NULL or empty text is one token. Returns
     ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
     ``ids_crc32``, ``doc_tokens`` and ``loss_tokens``: all tokens of a piece but its first,
-    which nothing predicts.
+    which nothing predicts, and those of the column ``prompt``, if named. A prompt's tokens
+    come before its text's; models read but don't learn them.
     """
+    max_loss_tokens = max_loss_tokens or max_tokens
     with open(tokenizer_file, encoding="utf-8") as f:
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
     end = end_id.to_bytes(4, "little")
@@ -91,13 +100,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_toke
         encode = word_encoder(sent.value)
         for batch in batches:
             rows, pieces = [], []
-            for i, text in enumerate(batch["text"]):
-                ids = encode(text.as_py() or b"") + end
-                n = len(ids) // 4
-                for start in range(0, n, max_tokens):
-                    piece = ids[start * 4 : (start + max_tokens) * 4]
+            for i, (asked, text) in enumerate(zip(batch["prompt"], batch["text"])):
+                unlearned = encode(asked.as_py() or b"")
+                ids = unlearned + encode(text.as_py() or b"") + end
+                n, start = len(ids) // 4, 0
+                while start < n:
+                    learned_from = max(start + 1, len(unlearned) // 4)
+                    stop = min(n, start + max_tokens, learned_from + max_loss_tokens)
+                    crc = zlib.crc32(ids[start * 4 : stop * 4])
                     rows.append(i)
-                    pieces.append((start, len(piece) // 4, zlib.crc32(piece), n, len(piece) // 4 - 1))
+                    pieces.append((start, stop - start, crc, n, max(0, stop - learned_from)))
+                    start = stop
             columns = np.array(pieces, np.int64).reshape(-1, 5).T
             names = ("start", "length", "ids_crc32", "doc_tokens", "loss_tokens")
             yield pa.RecordBatch.from_pydict(
@@ -105,7 +118,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1, max_toke
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    before = F.col(f"`{prompt}`") if prompt else F.lit(None).cast("string")
+    texts = docs.select("doc_id", before.cast("binary").alias("prompt"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(
         cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long"
     )
 
@@ -142,7 +157,11 @@ def fill_bins(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
 def pack_pieces(
     pieces: DataFrame, max_tokens: int = 2048, max_segments: int = 128, max_loss_tokens: int = 2048
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``length`` and ``loss_tokens``.
+    """Add ``copy``, ``sequence_id`` and ``offset`` to pieces with ``length`` and ``loss_tokens``.
+
+    Equal rows are copies of one piece, numbered by ``copy`` from 0. They go to different groups in turn,
+    and within a group the first copies of all pieces are placed before the second ones, so that a
+    sequence seldom repeats itself and a piece with very many copies is spread over all tasks.
 
     No sequence exceeds any of the three limits; its pieces lie one after the other from
     offset 0. Pieces are dealt by a hash into groups of about ``PIECES_PER_GROUP``, each
@@ -153,7 +172,7 @@ def pack_pieces(
     limits = np.array([max_tokens, max_segments, max_loss_tokens], np.int64)
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        table = table.sort_by([("copy", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
         length = table["length"].to_numpy()
         demands = np.stack([length, np.ones_like(length), table["loss_tokens"].to_numpy()], axis=1)
         if (demands > limits).any():
@@ -167,8 +186,11 @@ def pack_pieces(
         ids = (table["_group"].to_numpy().astype(np.int64) << 32) + bins
         return table.drop_columns("_group").append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("long"))
+    counted = pieces.groupBy(*pieces.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.select(*pieces.columns, F.explode(F.sequence(F.lit(0), F.col("_copies").cast("int") - 1)).alias("copy"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in copies.schema)
+    first_group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
+    dealt = copies.withColumn("_group", ((first_group + F.col("copy")) % groups).cast("long"))
     return dealt.groupBy("_group").applyInArrow(pack, f"{columns}, sequence_id long, offset long")
 
 
@@ -178,12 +200,17 @@ def pack_documents(
     end_id: int = 1,
     max_tokens: int = 2048,
     max_segments: int = 128,
+    max_loss_tokens: int | None = None,
+    prompt: str | None = None,
 ) -> DataFrame:
     """Tokenize, cut and pack documents; one row per piece with its place.
 
+    For instruction data, name the column with each text's ``prompt`` and limit the tokens that
+    a sequence learns from with ``max_loss_tokens`` (default: no limit of their own).
+
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that the environment
     variable TOKENIZER_DIR names. See ``token_pieces`` and ``pack_pieces`` for the columns.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(token_pieces(docs, tokenizer_file, end_id, max_tokens), "token-pieces")
-    return pack_pieces(pieces, max_tokens, max_segments, max_tokens)
+    cut = token_pieces(docs, tokenizer_file, end_id, max_tokens, max_loss_tokens, prompt)
+    return pack_pieces(stored(cut, "token-pieces"), max_tokens, max_segments, max_loss_tokens or max_tokens)

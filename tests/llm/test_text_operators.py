@@ -10,6 +10,7 @@ import random
 import re
 import struct
 import warnings
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -331,3 +332,38 @@ def test_secrets_are_told_by_the_words_beside_them(spark):
     got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"] for r in pii.find_personal_data(docs).collect()}
     wanted = len(before) * len(keys)
     assert got == {i: [keys[i % len(keys)]] if i < wanted else [] for i in range(len(texts))}
+
+
+def test_packing_within_a_limit_on_learned_tokens(spark):
+    pick = random.Random(9)  # made-up prompts and answers
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    def words(n):
+        return " ".join(pick.choices(["sun", "tree", "house", "river"], k=n))
+    rows = [(i, words(pick.randrange(90)), words(pick.randrange(1, 60))) for i in range(150)] + [(900, None, None), (901, words(700), words(500))]
+    docs = spark.createDataFrame(rows, "doc_id long, question string, text string")
+    pieces = packing.pack_documents(docs, max_tokens=256, max_loss_tokens=80, prompt="question").collect()
+    for i, question, text in rows:
+        before, after = (whole.encode(t or "", add_special_tokens=False).ids for t in (question, text))
+        ids, at = [*before, *after, 1], 0
+        for r in sorted((r for r in pieces if r.doc_id == i), key=lambda r: r.start):
+            part = ids[at : at + r.length]
+            assert (r.start, r.ids_crc32) == (at, zlib.crc32(np.array(part, "<u4").tobytes()))
+            assert r.loss_tokens == sum(k >= len(before) and k > at for k in range(at, at + r.length))
+            at += r.length
+        assert at == len(ids)
+    sums = {s: [sum(x) for x in zip(*((r.length, r.loss_tokens) for r in pieces if r.sequence_id == s))] for s in {r.sequence_id for r in pieces}}
+    assert all(n <= 256 and loss <= 80 for n, loss in sums.values())
+    assert sum(loss > 70 and n < 200 for n, loss in sums.values()) > 5  # full by what they teach, not by length
+
+
+@pytest.mark.parametrize("group_size", [50_000, 300])
+def test_copies_of_a_document_go_to_different_sequences(spark, monkeypatch, group_size):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", group_size)
+    pick = random.Random(10)
+    lengths = [pick.choice([90, 120, 200, 350, 500]) for _ in range(400)]
+    rows = [(i, 0, n, n - 1) for i, n in enumerate(lengths) for _ in range(1 + i % 4)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, loss_tokens long")
+    got = packing.pack_pieces(pieces).collect()
+    assert Counter((r.doc_id, r.copy) for r in got) == Counter((i, c) for i in range(400) for c in range(1 + i % 4))
+    together = len(got) - len({(r.doc_id, r.sequence_id) for r in got})
+    assert together <= len(got) // 100
