@@ -120,6 +120,25 @@ def test_top_k_against_all_scores(spark):
     assert topk.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+@pytest.mark.parametrize("largest", [40, 3000, 2**28])
+def test_top_k_across_shards_and_blocks(spark, monkeypatch, largest):
+    monkeypatch.setattr(topk, "SHARD_VECTORS", 700)
+    monkeypatch.setattr(topk, "QUERIES_PER_BLOCK", 20)
+    values = np.random.default_rng(6).integers(-largest, largest, (2500, 6))
+    values[100:900] = values[100]  # many copies: all tie
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values.astype(float))], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.top_k(table, F.col("vec_id") % 50 == 0, k=5, scale=1).collect()}
+    for q in range(0, 2500, 50):
+        scores = values @ values[q]
+        best = [i for i in np.lexsort((np.arange(2500), -scores)) if i != q][:5]
+        assert [got[q, rank + 1] for rank in range(5)] == [(i, scores[i]) for i in best]
+
+
+def test_a_shard_is_sent_in_two_bytes_a_component(spark):
+    table = spark.createDataFrame([(1, [0.5] * 64)], "vec_id long, embedding array<double>")
+    assert len(topk.whole_vectors(table, 256).first().vector) == 128
+
+
 def test_packing_cuts_and_limits(docs, empty):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, max_segments=4).collect()
