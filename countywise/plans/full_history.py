@@ -19,7 +19,6 @@ from countywise.plans.jurisdictions import (
     KEYS,
     MEASURES,
     distinct_jurisdiction_rows,
-    with_jurisdiction_keys,
 )
 from countywise.plans.population import jurisdiction_populations
 from countywise.plans.revisions import applicable_revisions, upsert_revisions, winning_revisions
@@ -34,7 +33,7 @@ def unrestated_day_totals(reports: DataFrame) -> DataFrame:
     Lines are summed per load time before the latest is picked, so a restated day needs no
     join back to its rows.
     """
-    rows = with_jurisdiction_keys(distinct_jurisdiction_rows(reports), ["sub_area", "ingested_at", *MEASURES])
+    rows = distinct_jurisdiction_rows(reports, ["sub_area", "ingested_at", *MEASURES])
     per_load = rows.groupBy(*DAY_KEYS, "sub_area", "ingested_at").agg(*[F.sum(m).alias(m) for m in MEASURES])
     latest = per_load.groupBy(*DAY_KEYS, "sub_area").agg(F.max(F.struct("ingested_at", *MEASURES)).alias("_last"))
     return latest.groupBy(*DAY_KEYS).agg(*[F.sum(f"_last.{m}").alias(m) for m in MEASURES])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywise.plans.jurisdictions import DAY_KEYS, MEASURES, distinct_jurisdiction_rows, with_jurisdiction_keys
+from countywise.plans.jurisdictions import DAY_KEYS, MEASURES, distinct_jurisdiction_rows
 from countywise.plans.revisions import applicable_revisions
 from countywise.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def daily_totals_history(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     correction that changes no total begins none. Rows without a load time belong to no
     moment and are left out.
     """
-    loaded = with_jurisdiction_keys(distinct_jurisdiction_rows(reports), [*MEASURES, "ingested_at"])
+    loaded = distinct_jurisdiction_rows(reports, [*MEASURES, "ingested_at"])
     loads = (
         loaded.where(F.col("ingested_at").isNotNull())
         .groupBy(*DAY_KEYS, F.col("ingested_at").cast("timestamp_ntz").alias("valid_from"))

@@ -20,7 +20,6 @@ from countywise.plans.jurisdictions import (
     DAY_KEYS,
     KEYS,
     distinct_jurisdiction_rows,
-    with_jurisdiction_keys,
 )
 from countywise.plans.population import jurisdiction_populations
 from countywise.sources.tables import Tables
@@ -43,9 +42,7 @@ def located_new_cases(reports: DataFrame, as_of: Column, days: int = 14) -> Data
 
     The location is that of ``last_place``.
     """
-    rows = with_jurisdiction_keys(
-        distinct_jurisdiction_rows(reports), ["confirmed", "ingested_at", "lat", "long_"]
-    )
+    rows = distinct_jurisdiction_rows(reports, ["confirmed", "ingested_at", "lat", "long_"])
     daily = rows.groupBy(*DAY_KEYS).agg(F.sum("confirmed").alias("confirmed"), last_place().alias("_place"))
     before = F.lag("confirmed").over(series_window(KEYS, "report_date"))
     recent = F.col("report_date").between(F.date_sub(as_of, days - 1), as_of)

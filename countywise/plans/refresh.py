@@ -23,7 +23,6 @@ from countywise.plans.jurisdictions import (
     all_county_trends,
     distinct_jurisdiction_rows,
     jurisdiction_day_totals,
-    with_jurisdiction_keys,
 )
 from countywise.plans.population import jurisdiction_populations
 from countywise.sources.bucket_store import BucketStore
@@ -68,7 +67,7 @@ def refresh_trends(
     newest = fresh.agg(F.max(loaded)).first()[0]
     if newest is None:
         return store.read()
-    new = jurisdiction_day_totals(distinct_jurisdiction_rows(fresh)).select(*DAY_KEYS, *MEASURES).persist()
+    new = jurisdiction_day_totals(fresh).select(*DAY_KEYS, *MEASURES).persist()
     touched = new.select(*KEYS).distinct()
     buckets = [r[0] for r in touched.select(store.bucket()).distinct().collect()]
     old = store.read(buckets=buckets)
@@ -102,7 +101,7 @@ def store_past_versions(
         .collect()
         if r["_v"] < len(times)
     }
-    rows = with_jurisdiction_keys(distinct_jurisdiction_rows(reports), [*MEASURES, loaded.alias("_at"), ends.alias("_ends")])
+    rows = distinct_jurisdiction_rows(reports, [*MEASURES, "ingested_at"]).withColumns({"_at": loaded, "_ends": ends})
     rows = rows.withColumn("_v", F.size(F.filter("_ends", lambda end: end < F.col("_at")))).where(F.col("_v") < len(times))
     loads = rows.groupBy(*DAY_KEYS, "_v").agg(*[F.sum(m).alias(m) for m in MEASURES]).persist()
     touched = loads.select("_v", store.bucket().alias("bucket")).distinct().persist()

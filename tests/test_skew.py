@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from countywise.plans.jurisdictions import all_county_daily_totals
+from countywise.plans.jurisdictions import all_county_daily_totals, country_daily_totals
 from countywise.plans.quality import hot_jurisdiction_skew_totals, latest_report_lines
 from countywise.sources.tables import REPORT_COLUMNS
 from tests.fixtures import REPORT_SCHEMA
@@ -76,3 +76,20 @@ def test_copies_are_combined_before_the_shuffle(spark, skewed):
     # every shuffle on the way to the totals is fed by a partial (map-side) aggregate
     assert plan.count("Exchange hashpartitioning") >= 2
     assert plan.count("HashAggregate") >= 4
+
+
+def test_rows_apart_in_one_column_or_in_their_nulls_all_count(spark):
+    # invented rows: the second is a copy; the others differ in columns that no total needs
+    base = dict.fromkeys(REPORT_COLUMNS) | {"admin2": "Barcor", "province_state": "Lake Orrin", "country_region": "US",
+                                            "confirmed": 5, "combined_key": "k", "year": "2020", "month": "6", "day": "1"}
+    rows = [base, base, base | {"fips": "1"}, base | {"sub_area": "1"}, base | {"lat": 1.0}, base | {"long_": 1.0}]
+    df = spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in rows], REPORT_SCHEMA)
+    for totals in (all_county_daily_totals(df), country_daily_totals(df)):
+        assert [(r.confirmed, r.rows) for r in totals.collect()] == [(25, 5)]
+
+
+@pytest.mark.parametrize("job", [all_county_daily_totals])
+def test_columns_no_result_needs_are_not_shuffled(skewed, job):
+    plan = job(skewed[0])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("combined_key" in line for line in shuffles)
