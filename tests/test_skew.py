@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from countywise.plans.jurisdictions import all_county_daily_totals, country_daily_totals
-from countywise.plans.quality import hot_jurisdiction_skew_totals, latest_report_lines
+from countywise.plans.quality import hot_jurisdiction_skew_totals, latest_report_lines, report_latency_by_state
 from countywise.sources.tables import REPORT_COLUMNS
 from tests.fixtures import REPORT_SCHEMA
 
@@ -88,7 +88,7 @@ def test_rows_apart_in_one_column_or_in_their_nulls_all_count(spark):
         assert [(r.confirmed, r.rows) for r in totals.collect()] == [(25, 5)]
 
 
-@pytest.mark.parametrize("job", [all_county_daily_totals, latest_report_lines])
+@pytest.mark.parametrize("job", [all_county_daily_totals, latest_report_lines, report_latency_by_state])
 def test_columns_no_result_needs_are_not_shuffled(skewed, job):
     plan = job(skewed[0])._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
