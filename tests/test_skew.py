@@ -88,7 +88,7 @@ def test_rows_apart_in_one_column_or_in_their_nulls_all_count(spark):
         assert [(r.confirmed, r.rows) for r in totals.collect()] == [(25, 5)]
 
 
-@pytest.mark.parametrize("job", [all_county_daily_totals, latest_report_lines, report_latency_by_state])
+@pytest.mark.parametrize("job", [all_county_daily_totals, latest_report_lines, report_latency_by_state, country_daily_totals])
 def test_columns_no_result_needs_are_not_shuffled(skewed, job):
     plan = job(skewed[0])._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
