@@ -31,6 +31,15 @@ def test_older_loads_after_newer_ones_and_a_file_delivered_twice(spark, small_di
     assert totals() == expected
 
 
+def test_the_files_of_a_drop_are_taken_as_one_micro_batch(spark, small_dir, tmp_path):
+    reports = Tables(spark, small_dir).daily_reports
+    for drop, part in enumerate(["ingested_at < '2020-08-01'", "ingested_at >= '2020-08-01'"]):
+        reports.where(part).repartition(3).write.parquet(f"{tmp_path}/feed/{drop}")
+    found = stream_report_totals(spark, f"{tmp_path}/feed", f"{tmp_path}/work", reports.schema, files_per_batch=3)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, all_county_daily_totals(reports).collect()))
+    assert spark.read.parquet(f"{tmp_path}/work/totals").select("batch_id").distinct().count() == 2
+
+
 def _loads(reports, feed, bounds):
     """Write the rows loaded between neighbouring bounds as one file each, in the order given."""
     for i, (low, high) in enumerate(bounds):
