@@ -29,6 +29,7 @@ def stream_revision_upsert(
     schema: StructType,
     base: DataFrame,
     compact_every: int = COMPACT_EVERY,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Merge the revisions available now into the corrected totals table; restartable.
 
@@ -41,7 +42,7 @@ def stream_revision_upsert(
         merge_revisions(table_dir, batch, batch_id + 1, compact_every)  # batch 0 holds the base
 
     (
-        revision_stream(spark, source_dir, schema)
+        revision_stream(spark, source_dir, schema, files_per_batch)
         .writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(merge)
         .trigger(availableNow=True)
