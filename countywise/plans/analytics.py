@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countywise.plans.jurisdictions import (
     KEYS,
+    MEASURES,
     all_county_daily_totals,
     all_county_trend_columns,
     changes_only,
@@ -281,8 +282,8 @@ def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_county_trend_columns(t.daily_reports, t.county_population, t.county_crosswalk)
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_county_daily_totals(Tables(spark, data_dir).daily_reports)
+def _totals(spark: SparkSession, data_dir: str, measures: list[str] = MEASURES) -> DataFrame:
+    return all_county_daily_totals(Tables(spark, data_dir).daily_reports, measures)
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,11 +319,11 @@ def run_case_fatality_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_doubling_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return doubling_time_fit(_totals(spark, data_dir))
+    return doubling_time_fit(_totals(spark, data_dir, ["confirmed"]))
 
 
 def run_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly_days(changes_only(_totals(spark, data_dir)))
+    return anomaly_days(changes_only(_totals(spark, data_dir, ["confirmed"]), ["confirmed"]))
 
 
 def run_hotspot_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,4 +351,4 @@ def run_negative_revision_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_unassigned_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unassigned_share(_totals(spark, data_dir))
+    return unassigned_share(_totals(spark, data_dir, ["confirmed"]))

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from countywise.plans import jurisdictions, regional
+import pytest
+
+from countywise.plans import analytics, jurisdictions, regional
 from countywise.sources.tables import Tables
 
 
@@ -51,6 +53,17 @@ def test_report_scan_prunes_columns(spark, mid_dir):
         assert f in pushed
 
 
+@pytest.mark.parametrize(
+    "run",
+    [
+        analytics.run_doubling_time_fit,
+    ],
+)
+def test_reports_on_confirmed_cases_shuffle_no_other_measure(spark, mid_dir, run):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", _plan(run(spark, mid_dir)))
+    assert shuffles and not any("deaths" in s or "recovered" in s for s in shuffles)
+
+
 # runners that write tables while they are called, rather than only building a plan
 WRITING_RUNNERS = {
     "load_daily_reports_partitioned",
