@@ -278,8 +278,9 @@ def unassigned_share(totals: DataFrame) -> DataFrame:
 
 
 def _trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trends of the confirmed cases, the only measure that the reports over trends use."""
     t = Tables(spark, data_dir)
-    return all_county_trend_columns(t.daily_reports, t.county_population, t.county_crosswalk)
+    return all_county_trend_columns(t.daily_reports, t.county_population, t.county_crosswalk, measures=["confirmed"])
 
 
 def _totals(spark: SparkSession, data_dir: str, measures: list[str] = MEASURES) -> DataFrame:

@@ -57,6 +57,7 @@ def test_report_scan_prunes_columns(spark, mid_dir):
     "run",
     [
         analytics.run_doubling_time_fit,
+        analytics.run_top_counties_by_trailing_rate,
     ],
 )
 def test_reports_on_confirmed_cases_shuffle_no_other_measure(spark, mid_dir, run):
