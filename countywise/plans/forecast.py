@@ -43,4 +43,4 @@ def next_week_case_forecast(totals: DataFrame, history_days: int = 14, horizon:
 
 
 def run_next_week_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return next_week_case_forecast(all_county_daily_totals(Tables(spark, data_dir).daily_reports))
+    return next_week_case_forecast(all_county_daily_totals(Tables(spark, data_dir).daily_reports, ["confirmed"]))
