@@ -26,17 +26,18 @@ from countywise.sources.report_lines import parse_report_lines
 from countywise.sources.tables import Tables
 
 
-def unrestated_day_totals(reports: DataFrame) -> DataFrame:
+def unrestated_day_totals(reports: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
     """Daily totals counting, of each sub-area's lines for a day, only those loaded last.
 
     Identical rows count once; different rows loaded at the same time are parts and add up.
     Lines are summed per load time before the latest is picked, so a restated day needs no
-    join back to its rows.
+    join back to its rows. Both steps need a sub-area's day together, so it is shuffled once for both.
     """
-    rows = distinct_jurisdiction_rows(reports, ["sub_area", "ingested_at", *MEASURES])
-    per_load = rows.groupBy(*DAY_KEYS, "sub_area", "ingested_at").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    latest = per_load.groupBy(*DAY_KEYS, "sub_area").agg(F.max(F.struct("ingested_at", *MEASURES)).alias("_last"))
-    return latest.groupBy(*DAY_KEYS).agg(*[F.sum(f"_last.{m}").alias(m) for m in MEASURES])
+    rows = distinct_jurisdiction_rows(reports, ["sub_area", "ingested_at", *measures])
+    dealt = rows.repartition(*DAY_KEYS, "sub_area")
+    per_load = dealt.groupBy(*DAY_KEYS, "sub_area", "ingested_at").agg(*[F.sum(m).alias(m) for m in measures])
+    latest = per_load.groupBy(*DAY_KEYS, "sub_area").agg(F.max(F.struct("ingested_at", *measures)).alias("_last"))
+    return latest.groupBy(*DAY_KEYS).agg(*[F.sum(f"_last.{m}").alias(m) for m in measures])
 
 
 def file_day_totals(lines: DataFrame, registry: DataFrame) -> DataFrame:

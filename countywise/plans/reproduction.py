@@ -35,7 +35,7 @@ def reproduction_number(reports: DataFrame, days: int = 7, delays: list[float] |
     delays = delays or infection_delays()
     reach = len(delays) + days - 1
     share = [sum(delays[k - j - 1] for j in range(days) if 1 <= k - j <= len(delays)) for k in range(1, reach + 1)]
-    totals = unrestated_day_totals(reports).where("confirmed is not null").select(*DAY_KEYS, "confirmed")
+    totals = unrestated_day_totals(reports, ["confirmed"]).where("confirmed is not null").select(*DAY_KEYS, "confirmed")
     day = F.datediff("report_date", F.lit("2020-01-01").cast("date"))
     series = Window.partitionBy(*KEYS).orderBy("_day")
     rise = F.greatest(F.col("confirmed") - F.lag("confirmed").over(series), F.lit(0))

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from countywise.plans import analytics, forecast, jurisdictions, regional
+from countywise.plans import analytics, forecast, jurisdictions, regional, reproduction
 from countywise.sources.tables import Tables
 
 
@@ -59,6 +59,7 @@ def test_report_scan_prunes_columns(spark, mid_dir):
         analytics.run_doubling_time_fit,
         analytics.run_top_counties_by_trailing_rate,
         forecast.run_next_week_case_forecast,
+        reproduction.run_reproduction_number,
     ],
 )
 def test_reports_on_confirmed_cases_shuffle_no_other_measure(spark, mid_dir, run):
