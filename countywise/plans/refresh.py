@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.operators.windows import COUNTY_NAMES, add_trends
@@ -25,7 +25,7 @@ from countywise.plans.jurisdictions import (
     jurisdiction_day_totals,
 )
 from countywise.plans.population import jurisdiction_populations
-from countywise.sources.bucket_store import BucketStore
+from countywise.sources.bucket_store import BucketStore, written_in
 from countywise.sources.tables import Tables
 
 TREND_SCHEMA = ", ".join(
@@ -41,9 +41,13 @@ TREND_SCHEMA = ", ".join(
 )
 
 
+#: The trends of a report day depend on its own totals and on those of so many report days before it.
+REACH = 8
+
+
 def trend_store(spark: SparkSession, table_dir: str, buckets: int = 32) -> BucketStore:
     """The stored trend table in a folder; it need not exist yet."""
-    return BucketStore(spark, table_dir.rstrip("/"), TREND_SCHEMA, tuple(KEYS), buckets)
+    return BucketStore(spark, table_dir.rstrip("/"), TREND_SCHEMA, tuple(KEYS), buckets, replaces=tuple(DAY_KEYS))
 
 
 def refresh_trends(
@@ -86,35 +90,60 @@ def store_past_versions(
     """Give an empty store the versions that refreshes at past ``times`` (ascending) would have made.
 
     All versions are computed together from one scan: a day's totals are kept as the states they
-    went through, and each version takes the state of its time, for the buckets that rows
-    loaded since the time before touch. A time without any newly loaded row gets no version.
+    went through, and each version takes the states of its time. It writes only the days whose
+    trends depend on totals that changed since the time before, and lays them over the version
+    before. A time without any newly loaded row gets no version.
     """
     if store.versions():
         raise ValueError(f"{store.table_dir} has versions already")
     loaded = F.col("ingested_at").cast("timestamp_ntz")
     ends = F.from_json(F.lit(json.dumps([str(t) for t in times])), "array<string>").cast("array<timestamp_ntz>")
-    marks = {
-        r["_v"]: r["_mark"]
-        for r in reports.select(loaded.alias("_at"), ends.alias("_ends"))
+    found = (
+        reports.select(loaded.alias("_at"), ends.alias("_ends"))
         .groupBy(F.size(F.filter("_ends", lambda end: end < F.col("_at"))).alias("_v"))
-        .agg(F.max("_at").alias("_mark"))
+        .agg(F.max("_at").alias("_mark"), F.count(F.lit(1)).alias("_rows"))
         .collect()
-        if r["_v"] < len(times)
-    }
+    )
+    marks = {r["_v"]: r["_mark"] for r in found if r["_v"] < len(times)}
     rows = distinct_jurisdiction_rows(reports, [*MEASURES, "ingested_at"]).withColumns({"_at": loaded, "_ends": ends})
     rows = rows.withColumn("_v", F.size(F.filter("_ends", lambda end: end < F.col("_at")))).where(F.col("_v") < len(times))
-    loads = rows.groupBy(*DAY_KEYS, "_v").agg(*[F.sum(m).alias(m) for m in MEASURES]).persist()
-    touched = loads.select("_v", store.bucket().alias("bucket")).distinct().persist()
+    loads = rows.groupBy(*DAY_KEYS, "_v").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    # all later steps but the write find a jurisdiction in one task; a task gets few enough to sort their days in memory
+    loads = loads.repartition(max(8, sum(r["_rows"] for r in found) // 100_000), *KEYS)
     day = Window.partitionBy(*DAY_KEYS).orderBy("_v")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("_v").over(day) - 1, F.lit(len(times) - 1))
     states = loads.withColumns({"_until": until, **{m: F.sum(m).over(so_far) for m in MEASURES}})
-    held = states.withColumns({"_v": F.explode(F.sequence("_v", "_until")), "bucket": store.bucket()}).drop("_until")
-    series = held.join(touched, ["_v", "bucket"], "left_semi").join(jurisdiction_populations(population, crosswalk), KEYS, "left")
-    trends = add_trends(series, ["_v", "bucket", *KEYS], "report_date", MEASURES, "population", COUNTY_NAMES)
-    store.add_all(all_county_trends(trends, carry=["_v", "bucket"]), "_v", touched, marks)
-    for table in (touched, loads):
-        table.unpersist()
+    near = _days_near_changes(states).withColumn("bucket", store.bucket())
+    series = near.join(jurisdiction_populations(population, crosswalk), KEYS, "left")
+    trends = add_trends(series, [*KEYS, "_v"], "report_date", MEASURES, "population", COUNTY_NAMES)
+    before = Window.partitionBy(*KEYS, "_v").orderBy("report_date").rowsBetween(-REACH, 0)
+    affected = trends.withColumn("_affected", F.max("_new").over(before)).where("_affected")
+    store.lay_over_all(all_county_trends(affected, carry=["_v", "bucket"]), "_v", marks)
+
+
+def _days_near_changes(states: DataFrame) -> DataFrame:
+    """For every version, a jurisdiction's days within ``REACH`` rows of one whose totals are ``_new`` in it.
+
+    ``states`` has a day's totals from version ``_v`` to ``_until``. A jurisdiction's states are
+    gathered in one array, whose length the calendar bounds; only the days needed leave it.
+    """
+    own = F.sort_array(F.collect_list(F.struct("report_date", "_v", "_until", *MEASURES)))
+    each = states.groupBy(*KEYS).agg(own.alias("_states"))
+    each = each.select(*KEYS, "_states", F.explode(F.array_distinct("_states._v")).alias("_at"))
+    held = F.filter("_states", lambda s: F.col("_at").between(s["_v"], s["_until"]))
+    each = each.select(*KEYS, "_at", held.alias("_held"))
+    # one letter per day, in which the next new one is found quickly
+    letters = F.transform("_held", lambda s: F.when(s["_v"] == F.col("_at"), "n").otherwise("-"))
+    each = each.withColumn("_letters", F.array_join(letters, ""))
+
+    def is_near(_: Column, i: Column) -> Column:
+        next_new = F.call_function("locate", F.lit("n"), F.col("_letters"), F.greatest(i + 1 - REACH, F.lit(1)))
+        return next_new.between(1, i + 1 + REACH)
+
+    days = each.select(*KEYS, F.col("_at").alias("_v"), F.explode(F.filter("_held", is_near)).alias("_day"))
+    new = F.col("_day._v") == F.col("_v")
+    return days.select(*KEYS, "_v", *[f"_day.{c}" for c in ("report_date", *MEASURES)], new.alias("_new"))
 
 
 def version_changes(store: BucketStore) -> DataFrame:
@@ -130,9 +159,9 @@ def version_changes(store: BucketStore) -> DataFrame:
     if not written:
         none = [F.lit(0).cast("long").alias(c) for c in ("rows", "added", "changed", "jurisdictions")]
         return versions.select("version", "loaded_through", *none)
-    version = F.regexp_extract("_metadata.file_path", r"/version=(\d+)[-/]", 1).cast("int")
     found = store.spark.read.schema(store.schema).parquet(*written)
-    rows = found.select(*DAY_KEYS, version.alias("version"), F.struct(*found.columns).alias("_row"))
+    values = [c for c in found.columns if c not in (*DAY_KEYS, "county")]  # the county's label follows from its names
+    rows = found.select(*DAY_KEYS, written_in().alias("version"), F.struct(*values).alias("_row"))
     before = F.lag("_row").over(Window.partitionBy(*DAY_KEYS).orderBy("version"))
     news = rows.withColumn("_before", before).where(~F.col("_row").eqNullSafe(F.col("_before")))
     counts = news.groupBy("version").agg(

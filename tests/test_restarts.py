@@ -18,6 +18,7 @@ from countywise.sources.report_lines import parse_report_lines
 from countywise.sources.sinks import committed_subfolders
 from countywise.sources.tables import Tables
 from countywise.streaming.changelog import read_latest, write_batch
+from tests.fixtures import crosswalk_df, population_df, reports_df
 
 
 def _rows(df, cols=None):
@@ -67,6 +68,17 @@ def test_past_versions_made_at_once_equal_refreshes_at_those_times(spark, small_
     assert _rows(version_changes(once), changes) == _rows(version_changes(steps), changes)
 
 
+def test_past_versions_write_only_the_days_they_affect(spark):
+    days = [("Fairfax", "Virginia", "US", "2020", "04", f"{d:02d}", 10 * d, 0, 0) for d in range(1, 13)]
+    loads = [*days[:1], *days[2:], days[1]]  # one day after another; the second comes last
+    store = trend_store(spark, f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}", buckets=1)
+    times = [dt.datetime(2020, 5, 1, 0, 0, second) for second in (3, 7, 10, 11)]
+    store_past_versions(store, reports_df(spark, loads), population_df(spark), crosswalk_df(spark), times)
+    written = spark.read.parquet(f"{store.table_dir}/data/*").groupBy("version").count()
+    assert _rows(written) == [(0, 4), (1, 4), (2, 3), (3, 9)]
+    assert [store.read(version).count() for version in store.versions()] == [4, 8, 11, 12]
+
+
 def test_a_refresh_writes_only_the_buckets_it_touches(spark, small_dir):
     t = Tables(spark, small_dir)
     store = trend_store(spark, f"{shared_root(spark)}/tests/refresh-{uuid.uuid4().hex}")
