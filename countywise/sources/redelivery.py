@@ -1,8 +1,8 @@
 """Daily files that a source delivers again: their rows are replaced, never added up.
 
-The loaded reports are a stored table in buckets of source files. A redelivery writes only the
-buckets of its files, and all its replacements count at once: readers see either the old or
-the new rows of a file, and after a stop the same call is made again.
+A redelivery writes only the new rows of its files and lays them over the stored table, and all
+its replacements count at once: readers see either the old or the new rows of a file, and after
+a stop the same call is made again.
 """
 
 from __future__ import annotations
@@ -18,9 +18,13 @@ from countywise.sources.report_lines import parse_report_lines, quarantine_repor
 from countywise.sources.tables import REPORT_COLUMNS, SCHEMAS
 
 
-def report_store(spark: SparkSession, table_dir: str, buckets: int = 32) -> BucketStore:
-    """The stored table of loaded reports in a folder; it need not exist yet."""
-    return BucketStore(spark, table_dir.rstrip("/"), SCHEMAS["daily_reports"], ("source_file",), buckets)
+def report_store(spark: SparkSession, table_dir: str, buckets: int = 1) -> BucketStore:
+    """The stored table of loaded reports in a folder; it need not exist yet.
+
+    With one bucket its rows are written as they come, without a shuffle.
+    """
+    file = ("source_file",)
+    return BucketStore(spark, table_dir.rstrip("/"), SCHEMAS["daily_reports"], file, buckets, replaces=file, few=True)
 
 
 def redelivered_rows(lines: DataFrame, registry: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -51,10 +55,7 @@ def replace_redelivered_files(
     """
     quarantine_report_lines(lines, registry).write.parquet(f"{quarantine_dir.rstrip('/')}/{uuid.uuid4().hex}")
     new = redelivered_rows(lines, registry, loaded_at).persist()
-    files = new.select("source_file").distinct()
-    buckets = [r[0] for r in files.select(store.bucket()).distinct().collect()]
-    if buckets:
-        others = store.read(buckets=buckets).join(files, "source_file", "left_anti").select(*REPORT_COLUMNS)
-        store.replace(others.unionByName(new), buckets, loaded_at)
+    if not new.isEmpty():
+        store.lay_over(new, loaded_at)
     new.unpersist()
     return store.read()
