@@ -19,10 +19,10 @@ def load_daily_reports_partitioned(
 ) -> DataFrame:
     """Write reports partitioned by year, month and day, with two-digit month and day.
 
-    Rows whose parts name no calendar date go to ``quarantine_dir`` unchanged. Rows are
-    sorted by the partition columns within each task, so each task keeps one open file
-    at a time; no shuffle is added. Returns the loaded table read back, partition
-    columns kept as strings.
+    Rows whose parts name no calendar date go to ``quarantine_dir`` unchanged. Rows are dealt
+    by day before the write: a task sorts and writes a bounded amount, however large
+    the files it came from, and a day gets few files. Returns the loaded table read back,
+    partition columns kept as strings.
     """
     valid = date_from_parts("year", "month", "day").isNotNull()
     padded = reports.where(valid).withColumns(
@@ -31,12 +31,9 @@ def load_daily_reports_partitioned(
             "day": F.lpad(to_int("day").cast("string"), 2, "0"),
         }
     )
-    (
-        padded.sortWithinPartitions("year", "month", "day")
-        .write.mode(mode)
-        .partitionBy("year", "month", "day")
-        .parquet(target_dir)
-    )
+    parts = ["year", "month", "day"]
+    # a day larger than a task should write is split by adaptive execution
+    padded.hint("rebalance", *[F.col(p) for p in parts]).write.mode(mode).partitionBy(*parts).parquet(target_dir)
     reports.where(~valid).write.mode(mode).parquet(quarantine_dir)
     return read_partitioned_reports(reports.sparkSession, target_dir, reports.schema)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,8 @@ from countywise.functions.rates import per_capita
 from countywise.plans import quality
 from countywise.plans.population import entity_denominators
 from countywise.plans.regional import regional_trends, union_entity_series
+from countywise.settings import shared_root
+from countywise.sources.loads import load_daily_reports_partitioned
 from countywise.spec import NameRule, TrendSpec
 from tests.fixtures import GOLDEN_REPORTS, GOLDEN_UNITS, crosswalk_df, population_df, reports_df
 
@@ -150,3 +153,12 @@ def test_a_stray_date_adds_one_day_of_coverage(spark):
     got = quality.coverage_by_state(totals, crosswalk).collect()
     assert {(r.report_date, r.expected, r.reporting, r.coverage) for r in got} == {(d[2], 2, 1, 0.5) for d in days}
     assert len(got) == 2
+
+
+def test_a_partitioned_load_brings_the_rows_of_a_day_together(spark):
+    work = f"{shared_root(spark)}/tests/load-{uuid.uuid4().hex}"
+    reports = reports_df(spark).repartition(6)
+    loaded = load_daily_reports_partitioned(reports, f"{work}/reports", f"{work}/bad")
+    days = reports.select("year", "month", "day").distinct().count()
+    assert loaded.count() == len(GOLDEN_REPORTS)
+    assert len(loaded.inputFiles()) == days < len(GOLDEN_REPORTS)
