@@ -72,18 +72,36 @@ def refresh_trends(
     if newest is None:
         return store.read()
     new = jurisdiction_day_totals(fresh).select(*DAY_KEYS, *MEASURES).persist()
-    touched = new.select(*KEYS).distinct()
+    # kept, so that its true size is known and a small one is sent to the stored rows instead of shuffling them
+    touched = new.select(*KEYS).distinct().persist()
     buckets = [r[0] for r in touched.select(store.bucket()).distinct().collect()]
     old = store.read(buckets=buckets)
     earlier = old.join(touched, KEYS, "left_semi").select(*DAY_KEYS, *MEASURES)
-    totals = earlier.unionByName(new).groupBy(*DAY_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    series = totals.join(jurisdiction_populations(population, crosswalk), KEYS, "left")
-    trends = all_county_trends(add_trends(series, KEYS, "report_date", MEASURES, "population", COUNTY_NAMES))
+    trends = trends_of_loads(earlier.unionByName(new), old.count() + new.count(), population, crosswalk)
     store.replace(old.join(touched, KEYS, "left_anti").unionByName(trends), buckets, newest)
-    new.unpersist()
+    for table in (touched, new):
+        table.unpersist()
     return store.read()
 
 
+def by_jurisdiction(loads: DataFrame, rows: int) -> DataFrame:
+    """Bring all totals of a jurisdiction into one task; a task gets few enough to sort them in memory.
+
+    ``rows`` is about how many there are.
+    """
+    return loads.repartition(max(8, rows // 100_000), *KEYS)
+
+
+def trends_of_loads(loads: DataFrame, rows: int, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The trend table over about ``rows`` daily totals that came in several loads, which are added up.
+
+    One shuffle brings a jurisdiction together; sums, populations and trends all follow from it.
+    """
+    totals = by_jurisdiction(loads, rows).groupBy(*DAY_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    series = totals.join(jurisdiction_populations(population, crosswalk), KEYS, "left")
+    return all_county_trends(add_trends(series, KEYS, "report_date", MEASURES, "population", COUNTY_NAMES))
+
+
 def store_past_versions(
     store: BucketStore, reports: DataFrame, population: DataFrame, crosswalk: DataFrame, times: list[dt.datetime]
 ) -> None:
@@ -108,8 +126,7 @@ def store_past_versions(
     rows = distinct_jurisdiction_rows(reports, [*MEASURES, "ingested_at"]).withColumns({"_at": loaded, "_ends": ends})
     rows = rows.withColumn("_v", F.size(F.filter("_ends", lambda end: end < F.col("_at")))).where(F.col("_v") < len(times))
     loads = rows.groupBy(*DAY_KEYS, "_v").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    # all later steps but the write find a jurisdiction in one task; a task gets few enough to sort their days in memory
-    loads = loads.repartition(max(8, sum(r["_rows"] for r in found) // 100_000), *KEYS)
+    loads = by_jurisdiction(loads, sum(r["_rows"] for r in found))
     day = Window.partitionBy(*DAY_KEYS).orderBy("_v")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("_v").over(day) - 1, F.lit(len(times) - 1))

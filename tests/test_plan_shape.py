@@ -9,6 +9,7 @@ import re
 import pytest
 
 from countywise.plans import analytics, forecast, jurisdictions, regional, reproduction
+from countywise.plans.refresh import trends_of_loads
 from countywise.sources.tables import Tables
 
 
@@ -67,6 +68,15 @@ def test_reports_on_confirmed_cases_shuffle_no_other_measure(spark, mid_dir, run
     assert shuffles and not any("deaths" in s or "recovered" in s for s in shuffles)
 
 
+def test_refreshed_totals_are_shuffled_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    days = jurisdictions.DAY_KEYS
+    loads = spark.createDataFrame([], ", ".join([*[f"{k} string" for k in days[:2]], "report_date date", "confirmed long, deaths long, recovered long"]))
+    plan = _plan(trends_of_loads(loads, 0, t.county_population, t.county_crosswalk))
+    keyed = re.findall(r"Exchange hashpartitioning\(([^)]*)\), REPARTITION", plan)
+    assert len(keyed) == 1 and "report_date" not in "".join(re.findall(r"Exchange hashpartitioning.*", plan))
+
+
 # runners that write tables while they are called, rather than only building a plan
 WRITING_RUNNERS = {
     "load_daily_reports_partitioned",
